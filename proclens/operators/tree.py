@@ -15,6 +15,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from proclens.session import checkpoint_root
+
 #: Deepest tree level followed; real process trees are a few levels deep.
 MAX_DEPTH = 100
 
@@ -34,8 +36,11 @@ def process_subtree(samples: DataFrame, host: str | DataFrame, root_pid: int | N
         root = host.select("host", F.col("root_pid").cast("long"))
     else:
         root = spark.createDataFrame([(host, int(root_pid))], "host string, root_pid long")
+    checkpoint_root(spark)
+    # Every recursion step reads the edges again; a reliable checkpoint keeps
+    # that from re-running their whole lineage (scan, de-duplication).
     edges = samples.join(F.broadcast(root.select("host")), on="host", how="left_semi") \
-        .select("host", "ts", "pid", "ppid")
+        .select("host", "ts", "pid", "ppid").checkpoint(eager=True)
     tag = uuid.uuid4().hex[:12]
     edges_view, root_view = f"proclens_edges_{tag}", f"proclens_root_{tag}"
     edges.createOrReplaceTempView(edges_view)

@@ -56,9 +56,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/") or root
 
 
+#: Folders created by :func:`new_work_dir` in this process. Only files under
+#: these may be removed by the library (retention, replaced partitions).
+_CREATED: set[str] = set()
+
+
 def new_work_dir(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
     path = f"{checkpoint_root(spark)}/proclens/{job}/{uuid.uuid4().hex}"
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
+    _CREATED.add(path.rstrip("/"))
     return path
+
+
+def created_here(path: str) -> bool:
+    """True when ``path`` lies in a folder made by :func:`new_work_dir` in
+    this process."""
+    path = path.rstrip("/")
+    return any(path == root or path.startswith(root + "/") for root in _CREATED)
