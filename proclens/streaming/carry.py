@@ -1,0 +1,117 @@
+"""Streaming carry-forward of slow probes.
+
+Per process (``host, pid``) the state holds the samples and probes of the
+lateness horizon. Every micro-batch merges the new rows of a process,
+recomputes the carried ``(cwd, num_fds)`` of its samples in tick order
+(a probe applies from its own tick until the next probe or the first
+missing tick) and emits the samples whose value is new or changed, so a late
+sample that closes a gap or a late probe corrects earlier output; the result
+therefore does not depend on batch boundaries or arrival order. Once the
+watermark passes a sample its value is final: it leaves the state, and only
+the last one is kept as the base of a run that continues. A process whose
+newest sample falls behind the watermark is dropped entirely (timeout).
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+OUTPUT_SCHEMA = ("host string, ts double, pid bigint, tick_no bigint, cwd string, "
+                 "num_fds bigint")
+STATE_SCHEMA = "data string"
+_COLUMNS = ["host", "ts", "pid", "tick_no", "cwd", "num_fds"]
+
+
+def _none(v):
+    return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA else v
+
+
+def _carry_group(key, batches: Iterator[pd.DataFrame], state: GroupState):
+    host, pid = key
+    if state.hasTimedOut:
+        state.remove()
+        return
+    data = json.loads(state.get[0]) if state.exists else \
+        {"s": {}, "p": {}, "e": {}, "base": None}
+    samples, probes, emitted, base = data["s"], data["p"], data["e"], data["base"]
+    for pdf in batches:
+        for kind, ts, tick, cwd, fds in zip(pdf["kind"], pdf["ts"], pdf["tick_no"],
+                                            pdf["cwd"], pdf["num_fds"]):
+            k = repr(float(ts))
+            if kind == 1:
+                if base is None or int(tick) > base[0]:
+                    samples[k] = int(tick)
+            else:
+                probes[k] = [_none(cwd), None if _none(fds) is None else int(fds)]
+
+    out = []
+    prev_tick, current = (base[0], base[1]) if base else (None, None)
+    for k, tick in sorted(samples.items(), key=lambda kv: kv[1]):
+        if prev_tick is None or tick != prev_tick + 1:
+            current = None
+        if k in probes:
+            current = probes[k]
+        value = current or [None, None]
+        if emitted.get(k) != value:
+            emitted[k] = value
+            out.append((host, float(k), pid, tick, value[0], value[1]))
+        prev_tick = tick
+
+    watermark = state.getCurrentWatermarkMs() / 1000.0
+    if samples:
+        final = [k for k, _ in sorted(samples.items(), key=lambda kv: kv[1])
+                 if float(k) < watermark]
+        if final:
+            last = final[-1]
+            base = [samples[last], emitted.get(last) if emitted.get(last) != [None, None]
+                    else (probes.get(last) if last in probes else None)]
+            # A carried value survives only while the run continues.
+            base[1] = _carried_at(samples, probes, base, final)
+            for k in final:
+                samples.pop(k, None)
+                emitted.pop(k, None)
+        for k in [k for k in probes if float(k) < watermark]:
+            probes.pop(k)
+        newest = max((float(k) for k in samples), default=None)
+        if newest is not None:
+            state.setTimeoutTimestamp(int(newest * 1000) + 1)
+        elif watermark > 0:
+            state.setTimeoutTimestamp(int(watermark * 1000) + 1)
+    state.update((json.dumps({"s": samples, "p": probes, "e": emitted, "base": base}),))
+    if out:
+        yield pd.DataFrame(out, columns=_COLUMNS)
+
+
+def _carried_at(samples, probes, base, final):
+    """The carried pair at the last final sample, from the full ordered walk."""
+    prev_tick, current = None, None
+    for k in sorted(final, key=lambda x: samples[x]):
+        tick = samples[k]
+        if prev_tick is None or tick != prev_tick + 1:
+            current = None
+        if k in probes:
+            current = probes[k]
+        prev_tick = tick
+    return current
+
+
+def carry_stream(raw: DataFrame, probes: DataFrame, lateness: str | None) -> DataFrame:
+    """Samples of ``raw`` with the carried probe pair, as an update stream
+    keyed by ``(host, ts, pid)``."""
+    r = raw.select("host", "ts", "pid", "tick_no", F.lit(None).cast("string").alias("cwd"),
+                   F.lit(None).cast("long").alias("num_fds"), F.lit(1).alias("kind"))
+    p = probes.select("host", "ts", "pid", F.lit(None).cast("long").alias("tick_no"),
+                      "cwd", "num_fds", F.lit(0).alias("kind"))
+    rows = r.unionByName(p).withColumn("event_time", F.timestamp_seconds("ts"))
+    timeout = GroupStateTimeout.NoTimeout
+    if lateness:
+        rows = rows.withWatermark("event_time", lateness)
+        timeout = GroupStateTimeout.EventTimeTimeout
+    return rows.groupBy("host", "pid").applyInPandasWithState(
+        _carry_group, OUTPUT_SCHEMA, STATE_SCHEMA, "update", timeout)
