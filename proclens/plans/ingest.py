@@ -4,7 +4,8 @@
 
 1. on ``(host, pid)``: replayed copies are dropped, presence runs labelled
    and the latest probe carried forward (samples and probes in one window);
-2. on ``(host, ts)``: every tick is grouped once to attach child lists.
+2. on ``(host, ts, node)``: every process meets its children once to attach
+   child lists.
 
 Owners come from a broadcast of the account directory (size-checked), and the
 result is written partitioned by the UTC hour of each row.
@@ -40,7 +41,7 @@ def enrich(raw: DataFrame, users: DataFrame, probes: DataFrame | None) -> DataFr
         F.coalesce(F.col("task_count") + 1, F.lit(1)).cast("long").alias("num_threads"),
         F.col("start_time").cast("double").alias("create_time"),
         "cwd", "num_fds")
-    with_children = E.attach_children(typed.repartition("host", "ts"))
+    with_children = E.attach_children(typed)
     named = E.resolve_users(with_children, users)
     return named.withColumn("hour", hour_key("ts")).select(*INGESTED_COLUMNS)
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from proclens.schema import (LISTINGS_SCHEMA, METRICS_SCHEMA, PROBES_SCHEMA,
@@ -72,13 +72,20 @@ def load_store(spark: SparkSession, *paths: str) -> DataFrame:
     return df.select(*STORE_COLUMNS, *extra)
 
 
-def dedupe_samples(df: DataFrame, key=SAMPLE_KEY) -> DataFrame:
+def dedupe_samples(df: DataFrame, key=SAMPLE_KEY, copies_are_identical: bool = True
+                   ) -> DataFrame:
     """One row per ``(host, ts, pid)``.
 
-    Replayed flushes write exact copies, so any copy may be kept. The
-    de-duplication hashes on the full key including ``ts``, so one busy
-    process or host cannot concentrate in a single task.
+    Replayed flushes write exact copies: rows equal on the key are equal in
+    every column. Under that promise a plain ``distinct`` over the projected
+    columns is the same thing and runs as a hash aggregation, whereas keeping
+    one row per key with arbitrary other columns needs a sort-based one. The
+    shuffle hashes on all columns, ``ts`` included, so one busy process or
+    host cannot concentrate in a single task. ``copies_are_identical=False``
+    keeps the first row of each key whatever the other columns hold.
     """
+    if copies_are_identical:
+        return df.distinct()
     return df.dropDuplicates(list(key))
 
 
@@ -106,6 +113,3 @@ def table_path(data_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of tables (``name.parquet``)."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
-
-def key_columns(*names: str) -> list[Column]:
-    return [F.col(n) for n in names]
