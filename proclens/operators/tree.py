@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from proclens.session import checkpoint_root
 
 #: Deepest tree level followed; real process trees are a few levels deep.
-MAX_DEPTH = 100
+#: Kept below Spark's own recursion level limit (100 by default).
+MAX_DEPTH = 64
 
 
 def process_subtree(samples: DataFrame, host: str | DataFrame, root_pid: int | None = None,
@@ -37,6 +38,10 @@ def process_subtree(samples: DataFrame, host: str | DataFrame, root_pid: int | N
     else:
         root = spark.createDataFrame([(host, int(root_pid))], "host string, root_pid long")
     checkpoint_root(spark)
+    # Spark stops recursive queries at a million rows by default; a week of
+    # ticks of one host's tree is far more. The depth guard below bounds the
+    # recursion instead.
+    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
     # Every recursion step reads the edges again; a reliable checkpoint keeps
     # that from re-running their whole lineage (scan, de-duplication).
     edges = samples.join(F.broadcast(root.select("host")), on="host", how="left_semi") \

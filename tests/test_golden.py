@@ -234,3 +234,12 @@ def test_expire_refuses_folders_it_did_not_make(spark, tmp_dir):
         .write.partitionBy("hour").parquet(path)
     with pytest.raises(PermissionError):
         expire(spark, path, 1e9, days=1)
+
+
+def test_adhoc_sql_over_the_store(spark, sf0001):
+    from proclens.plans import adhoc
+    rows = adhoc.metrics_sql(spark, sf0001, args={"window": 604800, "limit": 3}).collect()
+    assert len(rows) == 3
+    assert rows[0].avg_cpu >= rows[1].avg_cpu >= rows[2].avg_cpu
+    n = adhoc.metrics_sql(spark, sf0001, "SELECT count(*) AS n FROM proc_metrics").first().n
+    assert n == 5241 + 387
