@@ -18,11 +18,12 @@ def validate(store: DataFrame) -> DataFrame:
 
     ``bad_children``: the text is present but is not a JSON array of
     non-negative integers. ``key_conflict``: another row has the same key
-    but differs in a column other than ``src_file``. Conflicts are found per
-    key (a skew-safe shuffle on ``host, ts, pid``); rows with a null key
-    already fail the first rule and skip that step.
+    but differs in a column other than ``src_file``; found exactly by
+    comparing the smallest and largest row of each key. The key window and
+    the removal of copies share one shuffle on the key; rows with a null key
+    fail the first rule anyway and skip the window, so they never pile up in
+    one task.
     """
-    rows = store.distinct()
     null_field = F.lit(False)
     for c in REQUIRED:
         null_field = null_field | F.col(c).isNull()
@@ -31,14 +32,20 @@ def validate(store: DataFrame) -> DataFrame:
         parsed.isNull()
         | ~F.trim(F.col("children")).startswith("[")
         | F.exists(parsed, lambda x: x.isNull() | (x < 0)))
-    data_cols = [c for c in rows.columns if c not in ("src_file",)]
-    keyed = rows.where(F.col("host").isNotNull() & F.col("ts").isNotNull()
-                       & F.col("pid").isNotNull())
-    unkeyed = rows.where(F.col("host").isNull() | F.col("ts").isNull() | F.col("pid").isNull())
-    variants = F.size(F.collect_set(F.struct(*data_cols)).over(Window.partitionBy(*KEY)))
-    keyed = keyed.withColumn("_variants", variants)
-    unkeyed = unkeyed.withColumn("_variants", F.lit(1))
+    data = F.struct(*[c for c in store.columns if c != "src_file"])
+    has_key = F.col("host").isNotNull() & F.col("ts").isNotNull() & F.col("pid").isNotNull()
+    # The key window partitions on the tick in whole microseconds, an integer,
+    # so the removal of copies that follows reuses its partitioning (a double
+    # key is normalised differently by windows and aggregates). A key holds a
+    # handful of rows (copies), so no window partition grows with the data.
+    tick_us = F.round(F.col("ts") * 1_000_000).cast("long")
+    per_key = Window.partitionBy("host", "pid", "_tick_us")
+    keyed = (store.where(has_key).withColumn("_tick_us", tick_us)
+             .withColumn("_conflict", F.min(data).over(per_key) != F.max(data).over(per_key))
+             .distinct().drop("_tick_us"))
+    unkeyed = store.where(~has_key).distinct().withColumn("_conflict", F.lit(False))
     reason = (F.when(null_field, F.lit("null_field"))
               .when(bad_children, F.lit("bad_children"))
-              .when(F.col("_variants") > 1, F.lit("key_conflict")))
-    return keyed.unionByName(unkeyed).withColumn("reason", reason).drop("_variants")
+              .when(F.col("_conflict"), F.lit("key_conflict")))
+    return (keyed.withColumn("reason", reason).drop("_conflict")
+            .unionByName(unkeyed.withColumn("reason", reason).drop("_conflict")))
