@@ -1,15 +1,20 @@
 """The live dashboard: windowed aggregates kept current as samples stream in.
 
 Windows are ``[start, start + window)`` for every ``start`` that is a multiple
-of ``slide`` since the epoch (UTC). Replayed rows are dropped within the
-lateness bound, then each stream keeps one piece of state per window and
-process (or owner), emitted in update mode. The second level (sums over
-processes, ranks) is a small batch step over the latest emitted state; Spark
+of ``slide`` since the epoch (UTC). Every such window is a whole number of
+*panes*, tumbling intervals of ``gcd(window, slide)`` seconds, so the stream
+aggregates each sample once, into its pane, instead of once per window it
+falls in (ten times for the default 300 s window sliding by 30 s). Replayed
+rows are dropped within the lateness bound, and the pane state is emitted in
+update mode. A small batch step then spreads each pane row over the windows
+containing it and does the second level (sums over processes, ranks); Spark
 cannot chain a second aggregation behind an update-mode one.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,12 +38,16 @@ def default_slide(window: int) -> int:
     return 300
 
 
+def pane_size(window: int, slide: int | None = None) -> int:
+    """Length of the panes that tile every window of ``window`` and ``slide``."""
+    return math.gcd(int(window), int(slide or default_slide(window)))
+
+
 def _windowed(stream: DataFrame, window: int, slide: int | None, user: str | None,
               lateness: str | None) -> tuple[DataFrame, Column]:
-    slide = slide or default_slide(window)
     rows = filter_user(with_event_time(stream, lateness), user)
     rows = rows.dropDuplicatesWithinWatermark(KEY) if lateness else rows.dropDuplicates(KEY)
-    return rows, F.window("event_time", f"{int(window)} seconds", f"{int(slide)} seconds")
+    return rows, F.window("event_time", f"{pane_size(window, slide)} seconds")
 
 
 def _cpu() -> Column:
@@ -48,7 +57,7 @@ def _cpu() -> Column:
 def process_windows(stream: DataFrame, window: int = 300, slide: int | None = None,
                     user: str | None = None, lateness: str | None = DEFAULT_LATENESS,
                     by=()) -> DataFrame:
-    """Streaming state per window and process: CPU sum and count, peak memory.
+    """Streaming state per pane and process: CPU sum and count, peak memory.
 
     ``by`` adds grouping columns (e.g. name and owner) in front of the process.
     """
@@ -60,7 +69,7 @@ def process_windows(stream: DataFrame, window: int = 300, slide: int | None = No
 
 def user_windows(stream: DataFrame, window: int = 300, slide: int | None = None,
                  lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming state per window and owner (null as ``''``)."""
+    """Streaming state per pane and owner (null as ``''``)."""
     rows, w = _windowed(stream, window, slide, None, lateness)
     return rows.groupBy(w.alias("window"),
                         F.coalesce("user_name", F.lit("")).alias("user_name")).count()
@@ -69,7 +78,7 @@ def user_windows(stream: DataFrame, window: int = 300, slide: int | None = None,
 def process_name_windows(stream: DataFrame, window: int = 300, slide: int | None = None,
                          user: str | None = None, lateness: str | None = DEFAULT_LATENESS
                          ) -> DataFrame:
-    """Streaming state per window and ``(host, pid, name, user_name)``: last seen."""
+    """Streaming state per pane and ``(host, pid, name, user_name)``: last seen."""
     rows, w = _windowed(stream, window, slide, user, lateness)
     return rows.groupBy(w.alias("window"), "host", "pid", "name", "user_name").agg(
         F.max("ts").alias("last_seen"))
@@ -85,6 +94,31 @@ def flatten_window(df: DataFrame) -> DataFrame:
 WINDOW_KEY = ["window_start", "window_end"]
 
 
+def spread_panes(state: DataFrame, window: int, slide: int | None = None) -> DataFrame:
+    """Pane rows (``window_start`` is the pane start) repeated once for every
+    window ``[s, s + window)``, ``s`` a multiple of ``slide``, that contains
+    the whole pane; ``window_start, window_end`` then name that window."""
+    slide = int(slide or default_slide(window))
+    window, pane = int(window), pane_size(window, slide)
+    p = (F.unix_micros("window_start") / 1_000_000).cast("long")
+    first = F.ceil((p + pane - window) / slide).cast("long") * slide
+    last = F.floor(p / slide).cast("long") * slide
+    starts = F.when(first <= last, F.sequence(first, last, F.lit(slide).cast("long"))) \
+        .otherwise(F.array().cast("array<bigint>"))
+    spread = state.drop("window_end").withColumn("_s", F.explode(starts))
+    return spread.withColumns({
+        "window_start": F.timestamp_seconds("_s"),
+        "window_end": F.timestamp_seconds(F.col("_s") + window),
+    }).drop("_s")
+
+
+def process_figures(panes: DataFrame, window: int, slide: int | None = None, by=()) -> DataFrame:
+    """Per window and process, from pane state: CPU sum and count, peak memory."""
+    return spread_panes(panes, window, slide).groupBy(*WINDOW_KEY, *by, "host", "pid").agg(
+        F.sum("cpu_sum").alias("cpu_sum"), F.sum("cpu_n").alias("cpu_n"),
+        F.max("peak_rss").alias("peak_rss"))
+
+
 def summary_of_windows(state: DataFrame) -> DataFrame:
     """Per window: processes, sum of per-process mean CPU, sum of peaks."""
     per_proc = state.select(*WINDOW_KEY, (F.col("cpu_sum") / F.col("cpu_n")).alias("avg_cpu"),
