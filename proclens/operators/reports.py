@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from proclens.functions.columns import epoch_to_timestamp, round_half_up
 from proclens.operators.scope import SYSTEM_USERS
+from proclens.session import checkpoint_root
 
 PROCESS = ["host", "pid"]
 
@@ -229,18 +230,33 @@ def memory_growth(samples: DataFrame) -> DataFrame:
 
 def memory_growth_top(scoped: DataFrame, limit: int = 10) -> DataFrame:
     """Processes ``(host, pid, create_time)`` whose memory grew most between
-    their first and last sample in scope. Exact copies do not change it."""
-    per_proc = scoped.groupBy("host", "pid", "create_time").agg(
+    their first and last sample in scope. Exact copies do not change it.
+
+    The aggregation over all samples keeps to numbers, so it runs as a hash
+    aggregation; the name at the last sample is looked up for the ``limit``
+    winners only, by a broadcast of those few rows. The winners are computed
+    when this function is called.
+    """
+    proc = ["host", "pid", "create_time"]
+    per_proc = scoped.groupBy(*proc).agg(
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
         F.min_by("mem_rss", "ts").alias("first_rss"),
-        F.max_by("mem_rss", "ts").alias("last_rss"),
-        F.max_by("name", "ts").alias("name"))
+        F.max_by("mem_rss", "ts").alias("last_rss"))
     growth = per_proc.select(
-        "host", "pid", "create_time", "name", "first_ts", "last_ts",
+        *proc, "first_ts", "last_ts",
         ((F.col("last_rss") - F.col("first_rss")) / 1_000_000).alias("growth_mb"))
     order = [F.col("growth_mb").desc_nulls_last(), F.col("host").asc(), F.col("pid").asc(),
              F.col("create_time").asc()]
-    return _ranked(growth, order, limit)
+    # The winners are used three times below; checkpointing the few rows once
+    # keeps the aggregation over all samples from running three times.
+    checkpoint_root(scoped.sparkSession)
+    top = _ranked(growth, order, limit).checkpoint(eager=True)
+    last_rows = F.broadcast(top.select(*proc, F.col("last_ts").alias("ts")))
+    names = (scoped.join(last_rows, on=[*proc, "ts"], how="left_semi")
+             .select(*proc, "name").dropDuplicates(proc))
+    return (top.join(F.broadcast(names), on=proc, how="left")
+            .select("rank", *proc, "name", "first_ts", "last_ts", "growth_mb")
+            .orderBy("rank"))
 
 
 def hourly_usage(samples: DataFrame) -> DataFrame:
