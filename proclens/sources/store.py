@@ -7,12 +7,13 @@ are matched by name, and a column that older files lack reads as null.
 
 from __future__ import annotations
 
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from proclens.sources.fs import hadoop_fs, partition_columns
 from proclens.schema import (LISTINGS_SCHEMA, METRICS_SCHEMA, PROBES_SCHEMA,
                              RAW_SAMPLES_SCHEMA, STORE_COLUMNS, USERS_SCHEMA,
                              UNSIGNED_64, read_schema)
@@ -21,8 +22,16 @@ from proclens.schema import (LISTINGS_SCHEMA, METRICS_SCHEMA, PROBES_SCHEMA,
 SAMPLE_KEY = ["host", "ts", "pid"]
 
 
-def _exists(path: str) -> bool:
-    return "://" in path or os.path.exists(path)
+def _has_data(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a file, or a folder holding Parquet files or
+    partition folders (on any file system Spark reads)."""
+    fs, jpath = hadoop_fs(spark, path)
+    if not fs.exists(jpath):
+        return False
+    if not fs.getFileStatus(jpath).isDirectory():
+        return True
+    return any(st.getPath().getName().endswith(".parquet") or "=" in st.getPath().getName()
+               for st in fs.listStatus(jpath))
 
 
 def _empty(spark: SparkSession, schema) -> DataFrame:
@@ -31,10 +40,7 @@ def _empty(spark: SparkSession, schema) -> DataFrame:
 
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     """Parquet under ``path`` with ``schema``; a missing or empty folder gives no rows."""
-    if not _exists(path):
-        return _empty(spark, schema)
-    if os.path.isdir(path) and not any(
-            name.endswith(".parquet") or "=" in name for name in os.listdir(path)):
+    if not _has_data(spark, path):
         return _empty(spark, schema)
     return spark.read.schema(schema).parquet(path)
 
@@ -47,7 +53,12 @@ def read_metrics(spark: SparkSession, path: str) -> DataFrame:
     columns are read as decimal and cast to long, so signed and unsigned
     files read alike; columns a file lacks are null.
     """
-    df = _read(spark, path, read_schema(METRICS_SCHEMA))
+    schema = read_schema(METRICS_SCHEMA)
+    if _has_data(spark, path):
+        for name in partition_columns(spark, path):
+            if name not in schema.fieldNames():
+                schema = schema.add(name, T.StringType())
+    df = _read(spark, path, schema)
     casts = {c: F.col(c).cast("long") for c in UNSIGNED_64}
     return df.withColumns(casts)
 

@@ -21,18 +21,12 @@ from proclens.functions.children import children_json
 from proclens.functions.columns import hour_key
 from proclens.operators.scope import hour_of
 from proclens.session import created_here, new_work_dir
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, jpath
+from proclens.sources.fs import hadoop_fs
 
 
 def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
     """Values of the partition folders ``column=value`` directly under ``path``."""
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     if not fs.exists(jpath):
         return []
     prefix = f"{column}="
@@ -45,7 +39,7 @@ def remove_created(spark: SparkSession, path: str) -> None:
     this run may be removed."""
     if not created_here(path):
         raise PermissionError(f"refusing to remove {path}: not created by this run")
-    fs, jpath = _hadoop_fs(spark, path)
+    fs, jpath = hadoop_fs(spark, path)
     fs.delete(jpath, True)
 
 
