@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from proclens.sources.store import dedupe_samples
 
-#: Default reference time of the reports: 2026-03-10T00:00:00Z.
+#: Default time the reports are computed for: 2026-03-10T00:00:00Z.
 DEFAULT_AS_OF = 1773100800.0
 #: Default trailing window of the dashboard, in seconds.
 DEFAULT_WINDOW = 300

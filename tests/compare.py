@@ -1,4 +1,4 @@
-"""Comparing a Spark result with a DuckDB reference result."""
+"""Comparing a Spark result with a DuckDB result."""
 
 from __future__ import annotations
 

@@ -1,11 +1,11 @@
-"""Streaming jobs: final results equal the batch reference, also across restarts."""
+"""Streaming jobs: final results equal their batch statement, also across restarts."""
 
 import os
 
 import pyarrow.parquet as pq
 import pytest
 
-from proclens.plans.sql import reference_sql
+from proclens.plans.sql import expected_sql
 from proclens.session import new_work_dir
 from proclens.streaming import jobs
 from tests.compare import assert_same
@@ -25,8 +25,8 @@ STREAM_JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(STREAM_JOBS))
-def test_stream_matches_reference_sql(spark, sf001, name):
-    assert_same(STREAM_JOBS[name](spark, sf001), sf001, reference_sql(name),
+def test_stream_matches_expected_sql(spark, sf001, name):
+    assert_same(STREAM_JOBS[name](spark, sf001), sf001, expected_sql(name),
                 ordered=name == "live_timeline")
 
 
@@ -78,7 +78,7 @@ def test_live_restart_equals_batch(spark, sf001, tmp_dir, name):
     _arrive(files[2:], live)
     result = STREAM_JOBS[name](spark, sf001, source=live, out=out, checkpoint=ckpt,
                                max_files_per_trigger=1)
-    assert_same(result, sf001, reference_sql(name))
+    assert_same(result, sf001, expected_sql(name))
 
 
 def test_stream_ingest_restart_equals_batch(spark, sf001, tmp_dir):
@@ -94,7 +94,7 @@ def test_stream_ingest_restart_equals_batch(spark, sf001, tmp_dir):
     os.link(files[0], os.path.join(live, "replayed.parquet"))
     result = jobs.stream_ingest_samples(spark, sf001, source=live, out=out, checkpoint=ckpt,
                                         max_files_per_trigger=2)
-    assert_same(result, sf001, reference_sql("stream_ingest_samples"))
+    assert_same(result, sf001, expected_sql("stream_ingest_samples"))
 
 
 def _split_at(src: str, dst: str, cutoff: float) -> list[str]:
@@ -131,4 +131,4 @@ def test_stream_carry_restart_equals_batch(spark, sf001, tmp_dir):
     _arrive(probe_files[1:], probe_live)
     result = jobs.stream_carry_probes(spark, sf001, source=raw_live, probes_source=probe_live,
                                       out=out, checkpoint=ckpt)
-    assert_same(result, sf001, reference_sql("stream_carry_probes"))
+    assert_same(result, sf001, expected_sql("stream_carry_probes"))
