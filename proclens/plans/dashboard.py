@@ -60,15 +60,15 @@ def filter_user_rows(spark: SparkSession, data_dir: str, user: str | None = None
 
 def _busiest_process(scoped: DataFrame) -> DataFrame:
     """One row ``(host, pid)``: the process with the most samples in scope."""
-    return (scoped.groupBy("host", "pid").count()
-            .orderBy(F.col("count").desc(), "host", "pid").limit(1)
+    return (scoped.groupBy("host", "pid").agg(F.count_distinct("ts").alias("ticks"))
+            .orderBy(F.col("ticks").desc(), "host", "pid").limit(1)
             .select("host", "pid"))
 
 
 def _one_process(m: DataFrame, host: str | None, pid: int | None) -> DataFrame:
     if host is not None and pid is not None:
         return m.where((F.col("host") == host) & (F.col("pid") == int(pid)))
-    target = _busiest_process(m.select("host", "pid"))
+    target = _busiest_process(m.select("host", "pid", "ts"))
     return m.join(F.broadcast(target), on=["host", "pid"], how="left_semi")
 
 

@@ -9,8 +9,8 @@ WITH store AS (
 scoped AS (SELECT * FROM store WHERE ts > 1773100800 - 86400),
 per_proc AS (
     SELECT host, pid, create_time, min(ts) AS first_ts, max(ts) AS last_ts,
-           arg_min(mem_rss, ts) AS first_rss, arg_max(mem_rss, ts) AS last_rss,
-           arg_max(name, ts) AS name
+           arg_min_null(mem_rss, ts) AS first_rss, arg_max_null(mem_rss, ts) AS last_rss,
+           arg_max_null(name, ts) AS name
     FROM scoped GROUP BY host, pid, create_time
 )
 SELECT CAST(row_number() OVER (ORDER BY (last_rss - first_rss) DESC, host, pid, create_time)

@@ -15,13 +15,19 @@ newest sample falls behind the watermark is dropped entirely (timeout).
 from __future__ import annotations
 
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+# The per-process function runs in Python workers; shipping this module's
+# functions by value means executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 OUTPUT_SCHEMA = ("host string, ts double, pid bigint, tick_no bigint, cwd string, "
                  "num_fds bigint")
 STATE_SCHEMA = "data string"
