@@ -108,16 +108,17 @@ def approx_group_stats(scoped: DataFrame, rsd: float = 0.01) -> DataFrame:
         .cast("long").alias("instances"))
 
 
-def approx_summary(scoped: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """As :func:`summary`, with the process count from a HyperLogLog sketch.
-
-    CPU and memory totals stay exact (they need the per-process rollup).
+def approx_summary(scoped: DataFrame) -> DataFrame:
+    """The summary for long windows.
+
+    The CPU and memory totals are sums over per-process figures, so they need
+    one row per process whatever the window; on those rows a plain count is
+    already the distinct process count. It is therefore exact here (within
+    any error bound) and costs nothing beyond the rollup, whereas a sketch
+    would add work and error. :func:`approx_group_stats` is where a sketch
+    pays, because its other figures need no per-process level.
     """
-    rolled = process_rollup(scoped)
-    return rolled.agg(
-        F.approx_count_distinct(F.struct(*PROCESS), rsd).cast("long").alias("active_procs"),
-        F.coalesce(F.sum("avg_cpu"), F.lit(0.0)).alias("total_cpu"),
-        F.coalesce(F.sum("peak_rss"), F.lit(0)).cast("long").alias("total_rss"))
+    return summary(scoped)
 
 
 def _ranked(df: DataFrame, order: list[Column], limit: int, by=()) -> DataFrame:

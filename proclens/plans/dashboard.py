@@ -224,7 +224,8 @@ def hourly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_procs(spark: SparkSession, data_dir: str, as_of: float = DEFAULT_AS_OF,
                         window: float = WEEK, user: str | None = None) -> DataFrame:
-    """The headline over long windows with a sketched process count."""
+    """The headline over long windows (default one week); see
+    :func:`proclens.operators.reports.approx_summary` for the process count."""
     return reports.approx_summary(_scoped(spark, data_dir, as_of, window, user, columns=_FIGURES))
 
 
