@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from proclens.functions.columns import epoch_to_timestamp, round_half_up
-from proclens.operators.scope import SYSTEM_USERS
+from proclens.functions.columns import epoch_to_timestamp, hour_key, round_half_up
+from proclens.operators.scope import SYSTEM_USERS, filter_user
 from proclens.session import checkpoint_root
 
 PROCESS = ["host", "pid"]
@@ -196,7 +196,6 @@ def user_card(scoped_all_users: DataFrame, user: str | None = None) -> DataFrame
 
     ``scoped_all_users`` is the windowed table without a user filter.
     """
-    from proclens.operators.scope import filter_user
     if user:
         mine = filter_user(scoped_all_users, user)
         return mine.agg(F.lit(user).alias("label"),
@@ -263,7 +262,6 @@ def memory_growth_top(scoped: DataFrame, limit: int = 10) -> DataFrame:
 def hourly_usage(samples: DataFrame) -> DataFrame:
     """Per host and UTC hour: distinct pids, sum of per-pid mean CPU, sum of
     per-pid peak memory, and the number of samples."""
-    from proclens.functions.columns import hour_key
     hourly = samples.withColumn("hour", hour_key("ts"))
     per_pid = hourly.groupBy("host", "hour", "pid").agg(
         F.avg(_cpu()).alias("avg_cpu"), F.max("mem_rss").alias("peak_rss"),
