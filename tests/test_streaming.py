@@ -132,3 +132,19 @@ def test_stream_carry_restart_equals_batch(spark, sf001, tmp_dir):
     result = jobs.stream_carry_probes(spark, sf001, source=raw_live, probes_source=probe_live,
                                       out=out, checkpoint=ckpt)
     assert_same(result, sf001, expected_sql("stream_carry_probes"))
+
+
+def test_compacted_state_log_gives_the_same_result(spark, sf001, tmp_dir, monkeypatch):
+    from proclens.streaming import io
+    monkeypatch.setattr(io, "COMPACT_EVERY", 2)
+    files, live = _staged(tmp_dir, os.path.join(sf001, "proc_metrics.parquet"), 5)
+    work = new_work_dir(spark, "compact-test")
+    out, ckpt = f"{work}/out", f"{work}/checkpoint"
+    _arrive(files[:3], live)
+    jobs.live_summary(spark, sf001, source=live, out=out, checkpoint=ckpt,
+                      max_files_per_trigger=1).count()
+    _arrive(files[3:], live)
+    result = jobs.live_summary(spark, sf001, source=live, out=out, checkpoint=ckpt,
+                               max_files_per_trigger=1)
+    assert any(n.startswith("snapshot=") for n in os.listdir(out.removeprefix("file:")))
+    assert_same(result, sf001, expected_sql("live_summary"))
