@@ -22,7 +22,7 @@ from proclens.operators import enrich as E
 from proclens.operators import runs, tree
 from proclens.plans import tables
 from proclens.schema import INGESTED_COLUMNS
-from proclens.session import new_work_dir
+from proclens.session import checkpoint_root, new_work_dir
 from proclens.sources.store import SAMPLE_KEY, dedupe_samples
 from proclens.sources.writer import write_by_hour
 
@@ -120,7 +120,11 @@ def ingest_process_subtree(spark: SparkSession, data_dir: str, host: str | None
     raw = tables.raw_samples(spark, data_dir)
     root = _root(raw, host, root_pid)
     host_raw = raw.join(F.broadcast(root.select("host")), "host", "left_semi")
-    enriched = enrich(host_raw, tables.users(spark, data_dir), _probe_sources(spark, data_dir))
+    checkpoint_root(spark)
+    # The tree and the written rows both read the enriched host; a reliable
+    # checkpoint computes it once and survives the loss of an executor.
+    enriched = enrich(host_raw, tables.users(spark, data_dir),
+                      _probe_sources(spark, data_dir)).checkpoint(eager=True)
     sub = tree.process_subtree(enriched.select("host", "ts", "pid", "ppid"), root)
     kept = enriched.join(sub.select("host", "ts", "pid"), on=SAMPLE_KEY, how="left_semi")
     out = out or f"{new_work_dir(spark, 'ingest_subtree')}/samples"
