@@ -22,8 +22,9 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType
 
-from proclens.llm.tables import read_table
+from proclens.llm.tables import read_table, with_fields
 
 #: Splits a text into the pieces that merges never cross, as the tokenizer files in this format expect.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -190,7 +191,7 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
         for part, texts in text_slices(batches):
             yield part.append_column("ids", pa.array(bpe.encode_batch(texts), pa.binary()))
 
-    return kept.mapInArrow(encode, kept.schema.add("ids", "binary"))
+    return kept.mapInArrow(encode, with_fields(kept, ids=BinaryType()))
 
 
 def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -207,7 +208,7 @@ def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFr
                 texts = [None if i is None else bpe.decode(i) for i in ids]
                 yield part.append_column("decoded", pa.array(texts, pa.string()))
 
-    return kept.mapInArrow(decode, kept.schema.add("decoded", "string"))
+    return kept.mapInArrow(decode, with_fields(kept, decoded=StringType()))
 
 
 def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, StructField, StructType
 
 from proclens.session import new_work_dir
 
@@ -21,3 +22,8 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(table.sparkSession, name)
     table.write.mode("overwrite").parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def with_fields(table: DataFrame, **fields: DataType) -> StructType:
+    """The schema of a table with further nullable fields at its end."""
+    return StructType([*table.schema.fields, *(StructField(name, kind) for name, kind in fields.items())])

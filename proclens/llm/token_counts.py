@@ -18,9 +18,10 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType
 
 from proclens.llm.bpe import REMEMBERED, load_bpe, text_slices, tokenizer_file
-from proclens.llm.tables import read_table
+from proclens.llm.tables import read_table, with_fields
 
 _NEVER = 1 << 40
 
@@ -154,7 +155,7 @@ def token_counts(docs: DataFrame, limit: int = 512, tokenizer: str | None = None
         for part, texts in text_slices(batches):
             yield part.append_column("n_tokens", pa.array(counter.totals(texts), pa.int64()))
 
-    return kept.mapInArrow(count, kept.schema.add("n_tokens", "long")).withColumns(
+    return kept.mapInArrow(count, with_fields(kept, n_tokens=LongType())).withColumns(
         {
             "n_bytes": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long"),
             "over_limit": F.col("n_tokens") > limit,
@@ -176,7 +177,7 @@ def prefix_tables(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
             tables = pa.array([counter.table(t) for t in texts], pa.list_(pa.int32()))
             yield part.append_column("prefix_tokens", tables)
 
-    return kept.mapInArrow(tabulate, kept.schema.add("prefix_tokens", "array<int>"))
+    return kept.mapInArrow(tabulate, with_fields(kept, prefix_tokens=ArrayType(IntegerType())))
 
 
 def tokens_in_first(characters: int) -> Column:
