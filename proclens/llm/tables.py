@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from proclens.session import new_work_dir
@@ -27,3 +28,8 @@ def stored(table: DataFrame, name: str) -> DataFrame:
 def with_fields(table: DataFrame, **fields: DataType) -> StructType:
     """The schema of a table with further nullable fields at its end."""
     return StructType([*table.schema.fields, *(StructField(name, kind) for name, kind in fields.items())])
+
+
+def hashed_share(*columns: str) -> Column:
+    """A number in [0, 1) drawn from a hash of the columns, the same in every run."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
