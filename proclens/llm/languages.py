@@ -202,6 +202,15 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame
     return kept.mapInArrow(identify, added)
 
 
+def in_known_languages(docs: DataFrame) -> DataFrame:
+    """The documents whose language can be told, with their own columns; all of them if none is labelled."""
+    trees = learn_languages(docs)
+    if trees is None:
+        return docs
+    judged = identify_languages(docs, trees)
+    return judged.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document, learned from those that are not held out."""
     docs = read_table(spark, folder, "documents")

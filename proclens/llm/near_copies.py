@@ -219,6 +219,17 @@ def near_copies(docs: DataFrame, similarity: str = "0.8", width: int = 5) -> Dat
     )
 
 
+def without_near_copies(docs: DataFrame, similarity: str = "0.8", width: int = 5) -> DataFrame:
+    """One document of each group of near copies, with all its columns: the one with the smallest id.
+
+    Of rows that repeat an id, one stays, the first by its other columns. Rows without an id stay.
+    """
+    kept = near_copies(docs, similarity, width).where("kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    others = [c for c in docs.columns if c != "doc_id"]
+    first = docs.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*others)).alias("row"))
+    return first.select("doc_id", "row.*").select(docs.columns).union(docs.where("doc_id IS NULL"))
+
+
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, similarity 0.8 or more."""
     return near_copies(read_table(spark, folder, "documents"), "0.8", 4)
