@@ -29,7 +29,7 @@ from proclens.llm.tables import read_table, with_fields
 #: Splits a text into the pieces that merges never cross, as the tokenizer files in this format expect.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Pieces remembered by one Python worker; at the bound the memory starts afresh, results stay the same.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 #: Between pieces in the layout, and in place of a symbol that was merged into its left neighbour.
 _GAP, _MERGED = -1, -2
 
@@ -165,7 +165,7 @@ def tokenizer_file(path: str | None = None) -> str:
         return file.read()
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], most: int = 16 << 20) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def text_slices(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut batches so that the ``text`` of one slice has about ``most`` bytes; null texts come as empty ones."""
     for batch in batches:
         texts = batch.column(batch.schema.get_field_index("text"))
