@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from proclens.llm.tables import read_table, with_fields
+from proclens.llm.tables import hashed_share, read_table, sliced, with_fields
 
 UNDETERMINED = "und"
 #: About this many labelled documents of each language are learned from, chosen by hash.
@@ -154,9 +154,11 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE) -> ContextTrees | Non
     by a hash of their text, so what reaches the driver is bounded.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out())
-    counts = labelled.groupBy("lang").agg(F.count("*").alias("n"))
-    chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.substring("text", 1, 200)), 11) / float(1 << 53)
-    chosen = labelled.select("lang", "text", chance.alias("chance")).join(counts, "lang").where(F.col("chance") * F.col("n") < sample)
+    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    if not counts:
+        return None
+    count = F.element_at(F.create_map(*[F.lit(x) for pair in counts.items() for x in pair]), F.col("lang"))
+    chosen = labelled.where(hashed_share("doc_id", "text") * count < sample)
     table = chosen.select("lang", "text").toArrow()
     languages = pc.unique(table["lang"]).to_pylist()
     texts = {k: table.filter(pc.equal(table["lang"], k))["text"].combine_chunks() for k in languages}
@@ -177,7 +179,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = shared.value
-        for batch in batches:
+        for batch in sliced(batches):
             texts = batch.column(batch.schema.get_field_index("text"))
             lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             if trees is None:

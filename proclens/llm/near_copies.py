@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from proclens.llm.components import connected_components
 from proclens.llm.shingles import mix, shingle_sets
-from proclens.llm.tables import read_table, stored
+from proclens.llm.tables import read_table, sliced, stored
 
 #: With 32 bands of 5 values a pair at similarity 0.8 shares no band with probability 3e-6.
 BANDS, BAND_ROWS = 32, 5
@@ -113,7 +113,7 @@ def linked_pairs(ids: list[int], sets: list[np.ndarray], similarity: Fraction) -
 
 def _sketches(width: int):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             sizes, keys, more, bands = [], [], [], []
             for members in shingle_sets(batch.column(1), width):
                 sizes.append(len(members))
@@ -139,7 +139,7 @@ def _sketches(width: int):
 
 def _sets(width: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             members = [s.tobytes() for s in shingle_sets(batch.column(batch.schema.get_field_index("text")), width)]
             kept = [batch.column(c) for c in ("doc_id", "cluster", "chunk", "chunks")]
             yield pa.RecordBatch.from_arrays(

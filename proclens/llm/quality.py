@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from proclens.llm.tables import hashed_share, read_table, with_fields
+from proclens.llm.tables import hashed_share, read_table, sliced, with_fields
 
 #: About this many labelled, and as many other documents, chosen by hash, are learned from.
 LABELLED, UNLABELLED = 4_000, 4_000
@@ -174,7 +174,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in batches:
+        for batch in sliced(batches):
             text, source, lang = (batch.column(batch.schema.get_field_index(c)) for c in ("text", "source", "lang"))
             scores = np.full((len(batch), 3), np.nan)
             if model is not None:

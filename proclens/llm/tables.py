@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
@@ -30,6 +33,13 @@ def with_fields(table: DataFrame, **fields: DataType) -> StructType:
     return StructType([*table.schema.fields, *(StructField(name, kind) for name, kind in fields.items())])
 
 
+def sliced(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``rows``, so that what is made of a batch stays small."""
+    for batch in batches:
+        for at in range(0, len(batch), rows):
+            yield batch.slice(at, rows)
+
+
 def hashed_share(*columns: str) -> Column:
     """A number in [0, 1) drawn from a hash of the columns, the same in every run."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(1 << 53)
