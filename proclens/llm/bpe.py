@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType
 
-from proclens.llm.tables import read_table, with_fields
+from proclens.llm.tables import free_buffers, read_table, with_fields
 
 #: Splits a text into the pieces that merges never cross, as the tokenizer files in this format expect.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Pieces remembered by one Python worker; at the bound the memory starts afresh, results stay the same.
-REMEMBERED = 600_000
+#: Pieces remembered during one task; at the bound the memory starts afresh, results stay the same.
+REMEMBERED = 200_000
 #: Between pieces in the layout, and in place of a symbol that was merged into its left neighbour.
 _GAP, _MERGED = -1, -2
 
@@ -136,11 +136,15 @@ class ByteBpe:
         packed, ends = kept.astype("<u4").tobytes(), np.flatnonzero(kept == _GAP)
         return [packed[4 * a : 4 * b] for a, b in zip([0, *(ends[:-1] + 1).tolist()], ends.tolist(), strict=True)]
 
+    def forget(self) -> None:
+        """Free what was remembered, for workers that live on."""
+        self._known = {}
+
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Token ids of whole texts, as little-endian unsigned 32-bit integers."""
         split = [self.pieces(t) for t in texts]
         if len(self._known) > REMEMBERED:
-            self._known.clear()
+            self.forget()
         known = self._known
         for t, i in self.special.items():
             known[t] = i.to_bytes(4, "little")
@@ -165,7 +169,7 @@ def tokenizer_file(path: str | None = None) -> str:
         return file.read()
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def text_slices(batches: Iterator[pa.RecordBatch], most: int = 2 << 20) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut batches so that the ``text`` of one slice has about ``most`` bytes; null texts come as empty ones."""
     for batch in batches:
         texts = batch.column(batch.schema.get_field_index("text"))
@@ -175,6 +179,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], most: int = 4 << 20) -> Itera
             if b > a:
                 part = batch.slice(a, b - a)
                 yield part, [t or "" for t in texts.slice(a, b - a).to_pylist()]
+    free_buffers()
 
 
 def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -190,6 +195,7 @@ def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame
         bpe = load_bpe(source.value)
         for part, texts in text_slices(batches):
             yield part.append_column("ids", pa.array(bpe.encode_batch(texts), pa.binary()))
+        bpe.forget()
 
     return kept.mapInArrow(encode, with_fields(kept, ids=BinaryType()))
 
@@ -211,10 +217,25 @@ def decode_documents(encoded: DataFrame, tokenizer: str | None = None) -> DataFr
     return kept.mapInArrow(decode, with_fields(kept, decoded=StringType()))
 
 
+def encode_and_decode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Add ``ids`` as :func:`encode_documents` does and ``decoded``, the text they decode to, in one pass."""
+    source = docs.sparkSession.sparkContext.broadcast(tokenizer_file(tokenizer))
+    kept = docs.drop("ids", "decoded")
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = load_bpe(source.value)
+        for part, texts in text_slices(batches):
+            ids = bpe.encode_batch(texts)
+            decoded = pa.array(map(bpe.decode, ids), pa.string())
+            yield part.append_column("ids", pa.array(ids, pa.binary())).append_column("decoded", decoded)
+        bpe.forget()
+
+    return kept.mapInArrow(both, with_fields(kept, ids=BinaryType(), decoded=StringType()))
+
+
 def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: token count, and fingerprints of its ids and of the text decoded from them."""
-    encoded = encode_documents(read_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "ids")
-    return decode_documents(encoded).select(
+    return encode_and_decode(read_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

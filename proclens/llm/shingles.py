@@ -37,7 +37,7 @@ def _power_tables(n: int) -> np.ndarray:
     """Powers of the hash base and of its inverse (mod 2^64), at least ``n`` of each."""
     global _powers
     if _powers.shape[1] < n:
-        steps = np.empty((2, max(n, 2 * ROUND_BYTES)), np.uint64)
+        steps = np.empty((2, max(n, ROUND_BYTES + 1)), np.uint64)
         steps[:, 0], steps[0, 1:], steps[1, 1:] = 1, _BASE, _INVERSE
         _powers = np.multiply.accumulate(steps, axis=1)
     return _powers

@@ -38,6 +38,12 @@ def sliced(batches: Iterator[pa.RecordBatch], rows: int = 1_000) -> Iterator[pa.
     for batch in batches:
         for at in range(0, len(batch), rows):
             yield batch.slice(at, rows)
+    free_buffers()
+
+
+def free_buffers() -> None:
+    """Give unused Arrow memory back to the system; Python workers outlive their tasks."""
+    pa.default_memory_pool().release_unused()
 
 
 def hashed_share(*columns: str) -> Column:

@@ -96,11 +96,14 @@ class PrefixCounter:
             before = data
             yield piece, counts[-1]
 
+    def forget(self) -> None:
+        """Free what was remembered, for workers that live on."""
+        self._totals, self._apart = {}, {}
+
     def totals(self, texts: list[str]) -> list[int]:
         """Token counts of whole texts."""
         if len(self._totals) > REMEMBERED or len(self._apart) > REMEMBERED:
-            self._totals.clear()
-            self._apart.clear()
+            self.forget()
         totals = self._totals
         totals.update(dict.fromkeys(self.bpe.special, 1))
         split = [self.bpe.pieces(t) for t in texts]
@@ -154,6 +157,7 @@ def token_counts(docs: DataFrame, limit: int = 512, tokenizer: str | None = None
         counter = load_counter(source.value)
         for part, texts in text_slices(batches):
             yield part.append_column("n_tokens", pa.array(counter.totals(texts), pa.int64()))
+        counter.forget()
 
     return kept.mapInArrow(count, with_fields(kept, n_tokens=LongType())).withColumns(
         {
