@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from proclens.llm.bpe import decode_documents, encode_documents
+from proclens.llm.bpe import encode_and_decode
 from proclens.llm.languages import in_known_languages
 from proclens.llm.mixing import mixed
 from proclens.llm.near_copies import without_near_copies
@@ -41,8 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, and whether they decode to exactly that text."""
-    decoded = decode_documents(encode_documents(docs))
-    return decoded.select(
+    return encode_and_decode(docs).select(
         "doc_id",
         "lang",
         "source",
