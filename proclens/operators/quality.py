@@ -30,19 +30,20 @@ def validate(store: DataFrame) -> DataFrame:
     parsed = parse_children("children")
     bad_children = F.col("children").isNotNull() & (
         parsed.isNull()
-        | ~F.trim(F.col("children")).startswith("[")
+        | ~F.col("children").rlike(r"^\s*\[[^\[\]]*\]\s*$")
         | F.exists(parsed, lambda x: x.isNull() | (x < 0)))
     data = F.struct(*[c for c in store.columns if c != "src_file"])
     has_key = F.col("host").isNotNull() & F.col("ts").isNotNull() & F.col("pid").isNotNull()
-    # The key window partitions on the tick in whole microseconds, an integer,
+    # The key window partitions on the bits of the tick's text, an integer,
     # so the removal of copies that follows reuses its partitioning (a double
-    # key is normalised differently by windows and aggregates). A key holds a
+    # key is normalised differently by windows and aggregates); any double has
+    # one, infinite ones included. A key holds a
     # handful of rows (copies), so no window partition grows with the data.
-    tick_us = F.round(F.col("ts") * 1_000_000).cast("long")
-    per_key = Window.partitionBy("host", "pid", "_tick_us")
-    keyed = (store.where(has_key).withColumn("_tick_us", tick_us)
+    tick_key = F.xxhash64(F.col("ts").cast("string"))
+    per_key = Window.partitionBy("host", "pid", "_tick_key")
+    keyed = (store.where(has_key).withColumn("_tick_key", tick_key)
              .withColumn("_conflict", F.min(data).over(per_key) != F.max(data).over(per_key))
-             .distinct().drop("_tick_us"))
+             .distinct().drop("_tick_key"))
     unkeyed = store.where(~has_key).distinct().withColumn("_conflict", F.lit(False))
     reason = (F.when(null_field, F.lit("null_field"))
               .when(bad_children, F.lit("bad_children"))

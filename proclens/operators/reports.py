@@ -167,10 +167,12 @@ def top_memory_by_host(scoped: DataFrame, limit: int = 10) -> DataFrame:
 
 def list_processes(scoped: DataFrame) -> DataFrame:
     """Processes ``(host, pid, name, user_name)`` with the last time seen,
-    ordered by name. Exact copies do not change the result."""
+    ordered by name. Host and pid follow in the order, so that the processes
+    of a common name spread over many sort tasks. Exact copies do not change
+    the result."""
     return (scoped.groupBy("host", "pid", "name", "user_name")
             .agg(F.max("ts").alias("last_seen"))
-            .orderBy(F.col("name").asc_nulls_last()))
+            .orderBy(F.col("name").asc_nulls_last(), "host", "pid"))
 
 
 def list_users(scoped: DataFrame) -> DataFrame:
@@ -259,6 +261,46 @@ def memory_growth_top(scoped: DataFrame, limit: int = 10) -> DataFrame:
             .orderBy("rank"))
 
 
+def fd_growth_top(scoped: DataFrame, limit: int = 10) -> DataFrame:
+    """Processes whose open-file count grew most between their first and last
+    sample that has one. Exact copies do not change it."""
+    proc = ["host", "pid", "create_time"]
+    latest = F.max_by(F.struct("name", "num_fds"), "ts")
+    growth = (scoped.where(F.col("num_fds").isNotNull()).groupBy(*proc)
+              .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+                   F.min_by("num_fds", "ts").alias("first_fds"), latest.alias("latest"))
+              .select(*proc, "latest.name", "first_ts", "last_ts", "latest.num_fds",
+                      (F.col("latest.num_fds") - F.col("first_fds")).alias("growth")))
+    order = [F.col("growth").desc(), *(F.col(c).asc() for c in proc)]
+    return _ranked(growth, order, limit).select(
+        "rank", *proc, "name", "first_ts", "last_ts", "num_fds", "growth")
+
+
+def host_clock_skew(samples: DataFrame) -> DataFrame:
+    """Each host's newest tick against the fleet's newest one and against the
+    median of all hosts, which a single fast clock does not move."""
+    newest = samples.groupBy("host").agg(F.max("ts").alias("newest_ts"))
+    fleet = newest.agg(F.max("newest_ts").alias("top"),
+                       F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY newest_ts)").alias("mid"))
+    return newest.crossJoin(F.broadcast(fleet)).select(
+        "host", "newest_ts", (F.col("top") - F.col("newest_ts")).alias("behind_newest"),
+        (F.col("newest_ts") - F.col("mid")).alias("skew"))
+
+
+#: States counted by :func:`status_by_host_hour`.
+STATES = ("run", "sleep", "idle", "stop", "zombie")
+
+
+def status_by_host_hour(samples: DataFrame) -> DataFrame:
+    """Per host and UTC hour, distinct processes seen in each state. Hours with
+    other states only keep their row. Exact copies do not change it."""
+    per_process = (samples.withColumn("hour", hour_key("ts"))
+                   .groupBy("host", "hour", "pid", "create_time")
+                   .agg(*(F.max(F.coalesce(F.col("status") == s, F.lit(False))).alias(s)
+                          for s in STATES)))
+    return per_process.groupBy("host", "hour").agg(*(F.count_if(s).alias(s) for s in STATES))
+
+
 def hourly_usage(samples: DataFrame) -> DataFrame:
     """Per host and UTC hour: distinct pids, sum of per-pid mean CPU, sum of
     per-pid peak memory, and the number of samples."""

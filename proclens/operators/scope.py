@@ -40,7 +40,8 @@ def trailing_window(m: DataFrame, as_of: float = DEFAULT_AS_OF,
     if "hour" in m.columns:
         # The hour of a row never precedes the hour of the cutoff, so this only
         # lets the scan skip folders; it never drops a row the ts filter keeps.
-        out = out.where(F.col("hour") >= F.lit(hour_of(cutoff)))
+        # Rows of a table without hour folders have none and stay.
+        out = out.where(F.col("hour").isNull() | (F.col("hour") >= F.lit(hour_of(cutoff))))
     return out
 
 

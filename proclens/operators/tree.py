@@ -17,13 +17,12 @@ from pyspark.sql import functions as F
 
 from proclens.session import checkpoint_root
 
-#: Deepest tree level followed; real process trees are a few levels deep.
-#: Kept below Spark's own recursion level limit (100 by default).
-MAX_DEPTH = 64
+#: Spark's own bounds on recursive queries; the tree ends by itself, so they are lifted for it.
+RECURSION_LIMITS = ("spark.sql.cteRecursionRowLimit", "spark.sql.cteRecursionLevelLimit")
 
 
-def process_subtree(samples: DataFrame, host: str | DataFrame, root_pid: int | None = None,
-                    max_depth: int = MAX_DEPTH) -> DataFrame:
+def process_subtree(samples: DataFrame, host: str | DataFrame,
+                    root_pid: int | None = None) -> DataFrame:
     """Rows ``(host, ts, pid, ppid)`` of the root and its descendants per tick.
 
     ``samples`` holds one row per ``(host, ts, pid)``. ``host`` and
@@ -38,10 +37,6 @@ def process_subtree(samples: DataFrame, host: str | DataFrame, root_pid: int | N
     else:
         root = spark.createDataFrame([(host, int(root_pid))], "host string, root_pid long")
     checkpoint_root(spark)
-    # Spark stops recursive queries at a million rows by default; a week of
-    # ticks of one host's tree is far more. The depth guard below bounds the
-    # recursion instead.
-    spark.conf.set("spark.sql.cteRecursionRowLimit", "-1")
     # Every recursion step reads the edges again; a reliable checkpoint keeps
     # that from re-running their whole lineage (scan, de-duplication).
     edges = samples.join(F.broadcast(root.select("host")), on="host", how="left_semi") \
@@ -50,18 +45,27 @@ def process_subtree(samples: DataFrame, host: str | DataFrame, root_pid: int | N
     edges_view, root_view = f"proclens_edges_{tag}", f"proclens_root_{tag}"
     edges.createOrReplaceTempView(edges_view)
     F.broadcast(root).createOrReplaceTempView(root_view)
-    reach = spark.sql(f"""
-        WITH RECURSIVE reach (host, ts, pid, root_pid, depth) AS (
-            SELECT DISTINCT e.host, e.ts, r.root_pid, r.root_pid, 0
+    query = f"""
+        WITH RECURSIVE reach (host, ts, pid, root_pid) AS (
+            SELECT DISTINCT e.host, e.ts, r.root_pid, r.root_pid
             FROM {edges_view} e JOIN {root_view} r ON e.host = r.host
             UNION ALL
-            SELECT e.host, e.ts, e.pid, p.root_pid, p.depth + 1
+            SELECT e.host, e.ts, e.pid, p.root_pid
             FROM {edges_view} e
             JOIN reach p ON e.host = p.host AND e.ts = p.ts AND e.ppid = p.pid
-            WHERE e.pid <> p.root_pid AND p.depth < {int(max_depth)}
+            WHERE e.pid <> p.root_pid
         )
         SELECT host, ts, pid FROM reach
-    """)
+    """
+    before = {key: spark.conf.get(key) for key in RECURSION_LIMITS}
+    try:
+        for key in RECURSION_LIMITS:
+            spark.conf.set(key, "-1")
+        # Computed here, while the limits are lifted.
+        reach = spark.sql(query).checkpoint(eager=True)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
     return (edges.join(reach, on=["host", "ts", "pid"], how="left_semi")
             .select("host", "ts", "pid", "ppid"))
 

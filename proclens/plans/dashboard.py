@@ -20,7 +20,7 @@ from proclens.operators.scope import (DEFAULT_AS_OF, DEFAULT_WINDOW, filter_user
                                       scope, trailing_window)
 from proclens.plans.tables import store
 from proclens.schema import SAMPLE_COLUMNS, STORE_COLUMNS
-from proclens.sources.store import dedupe_samples
+from proclens.sources.store import dedupe_samples, load_store, table_path
 
 WEEK = 604800
 DAY = 86400
@@ -49,8 +49,8 @@ def dedupe_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_window_rows(spark: SparkSession, data_dir: str, as_of: float = DEFAULT_AS_OF,
                          window: float = DEFAULT_WINDOW) -> DataFrame:
     """Samples newer than ``as_of - window``: ``(host, ts, pid, user_name)``."""
-    m = store(spark, data_dir).select("host", "ts", "pid", "user_name")
-    return dedupe_samples(trailing_window(m, as_of, window))
+    m = trailing_window(store(spark, data_dir), as_of, window)
+    return dedupe_samples(m.select("host", "ts", "pid", "user_name"))
 
 
 def filter_user_rows(spark: SparkSession, data_dir: str, user: str | None = None) -> DataFrame:
@@ -83,10 +83,12 @@ def filter_pid_rows(spark: SparkSession, data_dir: str, host: str | None = None,
 
 
 def _scoped(spark, data_dir, as_of, window, user, dedupe=True, columns=None):
-    m = store(spark, data_dir)
+    # The window comes before the choice of columns, while the partition column
+    # that lets it skip hour folders is still there.
+    rows = scope(store(spark, data_dir), as_of, window, user, dedupe=False)
     if columns:
-        m = m.select(*columns)
-    return scope(m, as_of, window, user, dedupe=dedupe)
+        rows = rows.select(*columns)
+    return dedupe_samples(rows) if dedupe else rows
 
 
 _FIGURES = ["host", "ts", "pid", "user_name", "cpu_percent", "mem_rss"]
@@ -186,8 +188,9 @@ def timeline(spark: SparkSession, data_dir: str, host: str | None = None,
              pid: int | None = None, as_of: float = DEFAULT_AS_OF,
              window: float = HOUR) -> DataFrame:
     """One process's samples over the last hour, CPU to 2 decimals."""
-    m = store(spark, data_dir).select("host", "ts", "pid", "cpu_percent", "mem_rss")
-    rows = dedupe_samples(_one_process(trailing_window(m, as_of, window), host, pid))
+    recent = trailing_window(store(spark, data_dir), as_of, window)
+    m = recent.select("host", "ts", "pid", "cpu_percent", "mem_rss")
+    rows = dedupe_samples(_one_process(m, host, pid))
     return reports.timeline(rows)
 
 
@@ -216,6 +219,25 @@ def memory_growth_top(spark: SparkSession, data_dir: str, as_of: float = DEFAULT
     return reports.memory_growth_top(scoped, limit)
 
 
+def fd_growth_top(spark: SparkSession, data_dir: str, as_of: float = DEFAULT_AS_OF,
+                  window: float = DAY, user: str | None = None, limit: int = 10) -> DataFrame:
+    """Processes whose open-file count grew most over the window. Older
+    collectors store no counts, so only the current generation is read."""
+    rows = scope(load_store(spark, table_path(data_dir, "proc_metrics")), as_of, window, user,
+                 dedupe=False)
+    return reports.fd_growth_top(rows, limit)
+
+
+def host_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host, how far its newest tick lies from the fleet's."""
+    return reports.host_clock_skew(store(spark, data_dir))
+
+
+def status_by_host_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host and UTC hour, distinct processes seen in each state."""
+    return reports.status_by_host_hour(store(spark, data_dir))
+
+
 def hourly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per host and UTC hour over the whole store: the headline figures and
     the number of samples."""

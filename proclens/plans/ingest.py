@@ -18,18 +18,38 @@ from pyspark.sql import functions as F
 
 from proclens.functions.children import parse_children
 from proclens.functions.columns import hour_key
+from proclens.functions.listings import cwd_from_listing, fd_count
 from proclens.operators import enrich as E
 from proclens.operators import runs, tree
 from proclens.plans import tables
 from proclens.schema import INGESTED_COLUMNS
 from proclens.session import checkpoint_root, new_work_dir
 from proclens.sources.store import SAMPLE_KEY, dedupe_samples
-from proclens.sources.writer import write_by_hour
+from proclens.sources.writer import partition_values, write_by_hour
 
 #: Name of the process a tree report follows when no root is given.
 DEFAULT_ROOT_NAME = "quillhost"
 
 
+#: Columns of an ingested table on disk; a declared schema also reads a table without rows.
+INGESTED_DDL = ("host string, ts double, pid bigint, ppid bigint, name string, "
+                "user_name string, status string, cpu_percent double, mem_rss bigint, "
+                "mem_vms bigint, num_threads bigint, create_time double, cwd string, "
+                "num_fds bigint, children string, hour string, batch_id string")
+
+
+def write_delivery(spark: SparkSession, samples: DataFrame, out: str, batch_id: str) -> None:
+    """Add one delivery to the store ``out``.
+
+    Rows that other deliveries already stored are left out; the same delivery
+    written again replaces itself.
+    """
+    if partition_values(spark, out, "hour"):
+        others = spark.read.schema(INGESTED_DDL).parquet(out).where(F.col("batch_id") != batch_id)
+        samples = samples.join(others.select(*SAMPLE_KEY), list(SAMPLE_KEY), "left_anti")
+    write_by_hour(samples, out, batch_id=batch_id)
+
+
 def enrich(raw: DataFrame, users: DataFrame, probes: DataFrame | None) -> DataFrame:
     """Raw readings (any copies) to stored samples with ``children`` as an array."""
     carried = runs.carry_slow_fields(raw, probes)
@@ -52,21 +72,22 @@ def _probe_sources(spark: SparkSession, data_dir: str) -> DataFrame | None:
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     """An ingested table read back, ``children`` parsed into an array."""
-    df = spark.read.parquet(path)
+    df = spark.read.schema(INGESTED_DDL).parquet(path)
     return df.withColumn("children", parse_children("children")).select(*INGESTED_COLUMNS)
 
 
-def ingest_raw_samples(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def ingest_raw_samples(spark: SparkSession, data_dir: str, out: str | None = None,
+                       batch_id: str = "first") -> DataFrame:
     """Enrich every raw reading and write it by hour under ``out`` (a new
     folder under the checkpoint root by default); returns the written table.
 
-    Writing the same input again replaces the same hour folders, so the
-    table is unchanged by a rerun.
+    ``batch_id`` names the delivery. Ingesting it again replaces its own rows;
+    further deliveries into the same store get names of their own and add to it.
     """
     out = out or f"{new_work_dir(spark, 'ingest')}/samples"
     enriched = enrich(tables.raw_samples(spark, data_dir), tables.users(spark, data_dir),
                       _probe_sources(spark, data_dir))
-    write_by_hour(enriched, out)
+    write_delivery(spark, enriched, out, batch_id)
     return read_ingested(spark, out)
 
 
@@ -111,7 +132,8 @@ def subtree_usage(spark: SparkSession, data_dir: str, host: str | None = None,
 
 
 def ingest_process_subtree(spark: SparkSession, data_dir: str, host: str | None = None,
-                           root_pid: int | None = None, out: str | None = None) -> DataFrame:
+                           root_pid: int | None = None, out: str | None = None,
+                           batch_id: str = "first") -> DataFrame:
     """Ingest only one process tree of one host, written by hour under ``out``.
 
     Child lists and carried probes are computed on the host's full ticks
@@ -128,7 +150,7 @@ def ingest_process_subtree(spark: SparkSession, data_dir: str, host: str | None
     sub = tree.process_subtree(enriched.select("host", "ts", "pid", "ppid"), root)
     kept = enriched.join(sub.select("host", "ts", "pid"), on=SAMPLE_KEY, how="left_semi")
     out = out or f"{new_work_dir(spark, 'ingest_subtree')}/samples"
-    write_by_hour(kept, out)
+    write_delivery(spark, kept, out, batch_id)
     return read_ingested(spark, out).select(
         "host", "ts", "pid", "ppid", "name", "user_name", "cpu_percent", "mem_rss",
         "cwd", "num_fds", "children", "hour")
@@ -148,13 +170,16 @@ def resolve_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_cwd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Working directory parsed from each captured directory listing."""
-    return E.parse_listings(tables.listings(spark, data_dir)).select("host", "ts", "pid", "cwd")
+    rows = tables.listings(spark, data_dir).select(
+        "host", "ts", "pid", cwd_from_listing("cwd_output").alias("cwd"))
+    return dedupe_samples(rows)
 
 
 def count_fds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open-file count parsed from each captured open-file listing."""
-    return E.parse_listings(tables.listings(spark, data_dir)) \
-        .select("host", "ts", "pid", "num_fds")
+    rows = tables.listings(spark, data_dir).select(
+        "host", "ts", "pid", fd_count("fds_output").alias("num_fds"))
+    return dedupe_samples(rows)
 
 
 def parse_listings(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -183,6 +208,11 @@ def presence_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.presence_runs(tables.raw_samples(spark, data_dir))
 
 
+def process_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per process, when it was first and last seen, how often and in how many unbroken runs."""
+    return runs.process_lifetimes(tables.raw_samples(spark, data_dir))
+
+
 def tick_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tick: processes sampled and whether probes were taken."""
     return E.tick_stats(tables.raw_samples(spark, data_dir).select("host", "ts", "pid"),

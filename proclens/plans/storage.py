@@ -10,7 +10,7 @@ from proclens.operators.quality import validate
 from proclens.operators.scope import DEFAULT_AS_OF
 from proclens.plans import tables
 from proclens.schema import SAMPLE_COLUMNS
-from proclens.session import new_work_dir
+from proclens.session import created_here, new_work_dir
 from proclens.sources.store import dedupe_samples, load_store, table_path
 from proclens.sources.writer import expire, write_by_hour
 
@@ -58,11 +58,17 @@ def write_metrics_by_hour(spark: SparkSession, data_dir: str, out: str | None =
 def expire_metrics(spark: SparkSession, data_dir: str, as_of: float = DEFAULT_AS_OF,
                    days: float = DEFAULT_RETENTION_DAYS, out: str | None = None) -> DataFrame:
     """Write the store by hour, then apply retention from ``as_of``; returns
-    the kept rows ``(host, ts, pid, hour)``."""
+    the kept rows ``(host, ts, pid, hour)``.
+
+    Expired files are removed from a store that this run made. In a lasting
+    store they are only left out of the result; the storage's own life-cycle
+    rules remove them."""
     out = out or f"{new_work_dir(spark, 'retained')}/samples"
     write_store_by_hour(spark, data_dir, out)
-    expire(spark, out, as_of, days)
-    return spark.read.parquet(out).select("host", "ts", "pid", "hour")
+    if created_here(out):
+        expire(spark, out, as_of, days)
+    kept = spark.read.schema("host string, ts double, pid bigint, hour string").parquet(out)
+    return kept.where(F.col("ts") >= as_of - days * 86400) if days else kept
 
 
 def validate_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -91,20 +91,16 @@ def expire(spark: SparkSession, path: str, as_of: float, days: float = 7) -> Non
     if cut_hour not in hours:
         return
     edge = f"{path}/hour={cut_hour}"
-    batches = partition_values(spark, edge, "batch_id")
+    # Each folder is filtered on its own, so its batch id stays as it is written,
+    # and its kept rows are stored elsewhere before the folder is replaced.
     staged = f"{new_work_dir(spark, 'retention')}/kept"
-    kept = spark.read.parquet(edge).where(F.col("ts") >= F.lit(cutoff))
-    kept.write.mode("overwrite").parquet(staged)
-    kept = spark.read.parquet(staged)
-    if batches:
-        still = {r.batch_id for r in kept.select("batch_id").distinct().collect()}
-        for b in batches:
-            if b not in still:
-                remove_created(spark, f"{edge}/batch_id={b}")
-        (kept.withColumn("hour", F.lit(cut_hour)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("hour", "batch_id").parquet(path))
-    else:
-        remove_created(spark, edge)
-        kept.withColumn("hour", F.lit(cut_hour)).write.mode("append") \
-            .partitionBy("hour").parquet(path)
+    for name in [f"/batch_id={b}" for b in partition_values(spark, edge, "batch_id")] or [""]:
+        rows = spark.read.parquet(edge + name)
+        rows.where(F.col("ts") >= F.lit(cutoff)).write.parquet(staged + name)
+        kept = spark.read.schema(rows.schema).parquet(staged + name)
+        if kept.isEmpty():
+            remove_created(spark, edge + name)
+        elif created_here(path):
+            kept.write.mode("overwrite").parquet(edge + name)
+        else:
+            raise PermissionError(f"refusing to replace {edge}{name}: not created by this run")

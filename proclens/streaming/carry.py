@@ -38,9 +38,19 @@ def _none(v):
     return None if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA else v
 
 
-def _carry_group(key, batches: Iterator[pd.DataFrame], state: GroupState):
+def _carry_within(key, batches: Iterator[pd.DataFrame], state: GroupState):
+    """Carry with a watermark: final samples leave the state."""
+    return _carry_group(key, batches, state, bounded=True)
+
+
+def _carry_all(key, batches: Iterator[pd.DataFrame], state: GroupState):
+    """Carry without a bound on lateness: nothing is ever final."""
+    return _carry_group(key, batches, state, bounded=False)
+
+
+def _carry_group(key, batches: Iterator[pd.DataFrame], state: GroupState, bounded: bool):
     host, pid = key
-    if state.hasTimedOut:
+    if bounded and state.hasTimedOut:
         state.remove()
         return
     data = json.loads(state.get[0]) if state.exists else \
@@ -69,16 +79,12 @@ def _carry_group(key, batches: Iterator[pd.DataFrame], state: GroupState):
             out.append((host, float(k), pid, tick, value[0], value[1]))
         prev_tick = tick
 
-    watermark = state.getCurrentWatermarkMs() / 1000.0
-    if samples:
+    watermark = state.getCurrentWatermarkMs() / 1000.0 if bounded else None
+    if samples and bounded:
         final = [k for k, _ in sorted(samples.items(), key=lambda kv: kv[1])
                  if float(k) < watermark]
         if final:
-            last = final[-1]
-            base = [samples[last], emitted.get(last) if emitted.get(last) != [None, None]
-                    else (probes.get(last) if last in probes else None)]
-            # A carried value survives only while the run continues.
-            base[1] = _carried_at(samples, probes, base, final)
+            base = [samples[final[-1]], _carried_at(samples, probes, base, final)]
             for k in final:
                 samples.pop(k, None)
                 emitted.pop(k, None)
@@ -95,8 +101,9 @@ def _carry_group(key, batches: Iterator[pd.DataFrame], state: GroupState):
 
 
 def _carried_at(samples, probes, base, final):
-    """The carried pair at the last final sample, from the full ordered walk."""
-    prev_tick, current = None, None
+    """The carried pair at the last final sample, walking on from the base that
+    earlier final samples left."""
+    prev_tick, current = base or (None, None)
     for k in sorted(final, key=lambda x: samples[x]):
         tick = samples[k]
         if prev_tick is None or tick != prev_tick + 1:
@@ -115,9 +122,9 @@ def carry_stream(raw: DataFrame, probes: DataFrame, lateness: str | None) -> Dat
     p = probes.select("host", "ts", "pid", F.lit(None).cast("long").alias("tick_no"),
                       "cwd", "num_fds", F.lit(0).alias("kind"))
     rows = r.unionByName(p).withColumn("event_time", F.timestamp_seconds("ts"))
-    timeout = GroupStateTimeout.NoTimeout
+    timeout, carry = GroupStateTimeout.NoTimeout, _carry_all
     if lateness:
         rows = rows.withWatermark("event_time", lateness)
-        timeout = GroupStateTimeout.EventTimeTimeout
+        timeout, carry = GroupStateTimeout.EventTimeTimeout, _carry_within
     return rows.groupBy("host", "pid").applyInPandasWithState(
-        _carry_group, OUTPUT_SCHEMA, STATE_SCHEMA, "update", timeout)
+        carry, OUTPUT_SCHEMA, STATE_SCHEMA, "update", timeout)

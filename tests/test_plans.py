@@ -22,7 +22,8 @@ def test_window_prunes_hour_folders(spark, sf001):
     write_store_by_hour(spark, sf001, out)
     scoped = trailing_window(read_metrics(spark, out), 1773100800, 300)
     plan = _plan(scoped)
-    assert "PartitionFilters: [isnotnull(hour" in plan
+    partition_filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "isnull(hour" in partition_filters and "(hour#" in partition_filters and ">= 20" in partition_filters
     assert ">= 2026-03-09T23)" in plan
     # Pruning drops folders only: the kept rows are those of the flat tables.
     expected = sum(
