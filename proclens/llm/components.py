@@ -10,11 +10,12 @@ from proclens.session import checkpoint_root
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Smallest reachable node for every node that has a link.
+    """Smallest reachable node for every node that reaches a smaller one.
 
     ``links`` has the long columns ``a`` and ``b`` in any direction, repeats and
-    self-links included. Returns ``node``, ``component``; a node without a link
-    to another node has no row. An empty table gives an empty result.
+    self-links included. Returns ``node``, ``component``; the smallest node of a
+    component, and so a node without links, has no row of its own. An empty
+    table gives an empty result.
 
     Large-star and small-star steps alternate until the edges form one star per
     component. A step only moves edges, so their number never grows, and a node
