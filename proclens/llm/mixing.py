@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from proclens.llm.tables import read_table
+from proclens.llm.tables import read_table, stored
 
 WEIGHTS = (5, 2, 1)
 #: No source, and no document, enters the mix more often than this.
@@ -66,7 +66,9 @@ def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int =
     """
     sized = docs.drop("source_size", "target", "copies").withColumn("size", word_count("text"))
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sources, weights).withColumnRenamed("source", "target_source")
+    # Read back from a file whose size Spark knows, a short list of sources is
+    # sent to the documents instead of the documents being dealt out by source.
+    targets = stored(source_targets(sources, weights), "source_targets").withColumnRenamed("source", "target_source")
     rate = F.coalesce(F.least(F.try_divide("target", "source_size"), F.lit(float(MOST_REPEATS))), F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
     return (

@@ -204,6 +204,10 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(redact, docs.schema)
 
 
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+
+
 def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
@@ -211,7 +215,7 @@ def _listed(spans: Column) -> Column:
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Identifiers in every document: how many of each kind, where, and a fingerprint of those written plainly."""
     found = find_personal_data(read_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "spans")
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    counts = [_count(kind).alias(f"n_{kind}") for kind in KINDS]
     plain = F.filter("spans", lambda s: ~s["disguised"])
     return found.select(
         "doc_id", *counts, F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")

@@ -1,5 +1,6 @@
 """Languages, quality, personal data, mixing and page texts on small invented rows."""
 
+import hashlib
 import random
 import re
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from proclens.llm.languages import held_out, identify_languages, in_known_languages, learn_languages
 from proclens.llm.main_text import content_side, main_text
 from proclens.llm.mixing import mixed, mixing_plan, source_targets
-from proclens.llm.personal_data import disguised_spans, find_personal_data, in_order, plain_spans, redact_personal_data
+from proclens.llm.personal_data import disguised_spans, document_personal_data, find_personal_data, in_order, plain_spans, redact_personal_data
 from proclens.llm.quality import learn_quality, score_quality
 
 PATTERNS = {
@@ -56,6 +57,16 @@ def test_disguised_identifiers_map_back_to_the_source(text, hidden):
     assert [text[a:b] for _, a, b in disguised_spans(text, plain_spans(text))] == ([hidden] if hidden else [])
 
 
+def test_document_digest(spark, tmp_dir):
+    text = "1.2.3.4 or a@b.org or c (at) d.org"  # made-up identifiers
+    spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_dir}/documents.parquet")
+    one, none = document_personal_data(spark, tmp_dir).orderBy("doc_id").collect()
+    assert (one.n_email, one.n_ip, one.n_card, one.n_phone) == (2, 1, 0, 0)
+    assert one.spans == "ip:0:7,email:11:18,email:22:34"
+    assert one.base_sha256 == hashlib.sha256(b"ip:0:7,email:11:18").hexdigest()
+    assert (none.spans, none.base_sha256) == ("", hashlib.sha256(b"").hexdigest())
+
+
 def test_redaction_keeps_rows_and_other_columns(spark, documents):
     one = spark.createDataFrame([(1, "mail a@b.org or c (at) d.org"), (2, None)], "doc_id long, text string")
     assert [r.text for r in redact_personal_data(one).orderBy("doc_id").collect()] == ["mail [email] or [email]", None]
