@@ -67,7 +67,8 @@ def expire_metrics(spark: SparkSession, data_dir: str, as_of: float = DEFAULT_AS
     write_store_by_hour(spark, data_dir, out)
     if created_here(out):
         expire(spark, out, as_of, days)
-    kept = spark.read.schema("host string, ts double, pid bigint, hour string").parquet(out)
+    kept = (spark.read.schema("host string, ts double, pid bigint, hour string").parquet(out)
+            .select("host", "ts", "pid", "hour"))
     return kept.where(F.col("ts") >= as_of - days * 86400) if days else kept
 
 

@@ -2,6 +2,7 @@
 
 import os
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -148,3 +149,25 @@ def test_compacted_state_log_gives_the_same_result(spark, sf001, tmp_dir, monkey
                                max_files_per_trigger=1)
     assert any(n.startswith("snapshot=") for n in os.listdir(out.removeprefix("file:")))
     assert_same(result, sf001, expected_sql("live_summary"))
+
+
+def test_a_host_far_ahead_makes_no_other_row_late(spark, sf0001, tmp_dir):
+    src = os.path.join(sf0001, "raw_samples.parquet")
+    files, live = _staged(tmp_dir, src, 3)
+    ahead = pq.read_table(src).slice(0, 1)
+    ts = ahead.schema.get_field_index("ts")
+    late = pa.array([ahead["ts"][0].as_py() + 10 * 86400])
+    pq.write_table(ahead.set_column(ts, "ts", late), os.path.join(tmp_dir, "ahead.parquet"))
+    work = new_work_dir(spark, "ahead-test")
+    _arrive([os.path.join(tmp_dir, "ahead.parquet"), *files], live)
+    got = jobs.stream_ingest_samples(spark, sf0001, source=live, out=f"{work}/out", retention_days=0,
+                                     checkpoint=f"{work}/checkpoint", max_files_per_trigger=1)
+    keys = spark.read.parquet(src).select("host", "ts", "pid").distinct().count()
+    assert got.select("host", "ts", "pid").distinct().count() == got.count() == keys + 1
+
+
+def test_a_probe_is_carried_on_from_rows_that_left_the_state():
+    from proclens.streaming.carry import _carried_at
+    base = [5, ["/home", 3]]
+    assert _carried_at({"60.0": 6, "70.0": 7}, {}, base, ["60.0", "70.0"]) == ["/home", 3]
+    assert _carried_at({"80.0": 8}, {}, base, ["80.0"]) is None
