@@ -32,10 +32,15 @@ def hour_floor(ts) -> Column:
     return F.floor(_col(ts) / 3600) * 3600
 
 
+def utc_day(ts) -> Column:
+    """UTC date of an epoch-seconds value."""
+    return F.date_from_unix_date(F.floor(_col(ts) / 86400).cast("int"))
+
+
 def hour_key(ts) -> Column:
     """UTC hour of an epoch-seconds value as ``yyyy-MM-ddTHH``."""
     ts = _col(ts)
-    day = F.date_from_unix_date(F.floor(ts / 86400).cast("int"))
+    day = utc_day(ts)
     hour = F.pmod(F.floor(ts / 3600), F.lit(24))
     return F.concat(day.cast("string"), F.lit("T"), F.lpad(hour.cast("string"), 2, "0"))
 

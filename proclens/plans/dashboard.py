@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from proclens.functions.children import parse_children
 from proclens.functions.columns import hour_key
-from proclens.operators import reports
+from proclens.operators import applications, history, reports
 from proclens.operators.formatting import format_report as labels
 from proclens.operators.scope import (DEFAULT_AS_OF, DEFAULT_WINDOW, filter_user,
                                       scope, trailing_window)
 from proclens.plans.tables import store
 from proclens.schema import SAMPLE_COLUMNS, STORE_COLUMNS
+from proclens.session import new_work_dir
 from proclens.sources.store import dedupe_samples, load_store, table_path
 
 WEEK = 604800
@@ -245,6 +246,20 @@ def hourly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hourly_usage(dedupe_samples(m))
 
 
+def application_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host, day and application: processes, CPU and memory of its whole process trees."""
+    return applications.application_usage(store(spark, data_dir))
+
+
+def usage_history(spark: SparkSession, data_dir: str, bucket: int = 60,
+                  out: str | None = None) -> DataFrame:
+    """Add the stored samples to the per-minute history ``out`` (by default a new
+    one under the checkpoint root) and return that history."""
+    out = out or f"{new_work_dir(spark, 'usage_history')}/history"
+    history.add_to_history(spark, store(spark, data_dir), out, bucket)
+    return history.read_history(spark, out)
+
+
 def approx_active_procs(spark: SparkSession, data_dir: str, as_of: float = DEFAULT_AS_OF,
                         window: float = WEEK, user: str | None = None) -> DataFrame:
     """The headline over long windows (default one week); see

@@ -20,7 +20,7 @@ from proclens.functions.children import parse_children
 from proclens.functions.columns import hour_key
 from proclens.functions.listings import cwd_from_listing, fd_count
 from proclens.operators import enrich as E
-from proclens.operators import runs, tree
+from proclens.operators import load, runs, tree
 from proclens.plans import tables
 from proclens.schema import INGESTED_COLUMNS
 from proclens.session import checkpoint_root, new_work_dir
@@ -213,6 +213,11 @@ def process_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.process_lifetimes(tables.raw_samples(spark, data_dir))
 
 
+def cpu_time_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPU seconds and processes of each account per day, across the fleet."""
+    return load.cpu_time_by_user(tables.raw_samples(spark, data_dir), tables.users(spark, data_dir))
+
+
 def tick_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tick: processes sampled and whether probes were taken."""
     return E.tick_stats(tables.raw_samples(spark, data_dir).select("host", "ts", "pid"),

@@ -19,6 +19,7 @@ STREAM_JOBS = {
     "live_processes": jobs.live_processes,
     "live_timeline": jobs.live_timeline,
     "live_tick_stats": jobs.live_tick_stats,
+    "live_cpu_alerts": jobs.live_cpu_alerts,
     "stream_parse_listings": jobs.stream_parse_listings,
     "stream_ingest_samples": jobs.stream_ingest_samples,
     "stream_carry_probes": jobs.stream_carry_probes,
@@ -171,3 +172,14 @@ def test_a_probe_is_carried_on_from_rows_that_left_the_state():
     base = [5, ["/home", 3]]
     assert _carried_at({"60.0": 6, "70.0": 7}, {}, base, ["60.0", "70.0"]) == ["/home", 3]
     assert _carried_at({"80.0": 8}, {}, base, ["80.0"]) is None
+
+
+def test_alerts_survive_a_restart_with_readings_in_any_order(spark, sf001, tmp_dir):
+    files, live = _staged(tmp_dir, os.path.join(sf001, "raw_samples.parquet"), 5)
+    work = new_work_dir(spark, "restart-test")
+    out, ckpt = f"{work}/out", f"{work}/checkpoint"
+    for part in (files[3:], files[:3]):
+        _arrive(part, live)
+        result = jobs.live_cpu_alerts(spark, sf001, source=live, out=out, checkpoint=ckpt,
+                                      max_files_per_trigger=2)
+    assert_same(result, sf001, expected_sql("live_cpu_alerts"))
