@@ -1,6 +1,8 @@
 """Streaming jobs: final results equal their batch statement, also across restarts."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,6 +10,7 @@ import pytest
 
 from proclens.plans.sql import expected_sql
 from proclens.session import new_work_dir
+from proclens.sources.writer import partition_values
 from proclens.streaming import jobs
 from tests.compare import assert_same
 
@@ -183,3 +186,30 @@ def test_alerts_survive_a_restart_with_readings_in_any_order(spark, sf001, tmp_d
         result = jobs.live_cpu_alerts(spark, sf001, source=live, out=out, checkpoint=ckpt,
                                       max_files_per_trigger=2)
     assert_same(result, sf001, expected_sql("live_cpu_alerts"))
+
+
+def test_a_stream_runs_on_until_it_is_stopped(spark, sf001, tmp_dir):
+    files, live = _staged(tmp_dir, os.path.join(sf001, "raw_samples.parquet"), 2)
+    work = new_work_dir(spark, "interval-test")
+    out = f"{work}/out"
+
+    def wait_for(batches):
+        until = time.monotonic() + 60
+        while len(partition_values(spark, out, "batch_id")) < batches and time.monotonic() < until:
+            time.sleep(0.2)
+
+    _arrive(files[:1], live)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs.live_cpu_alerts, spark, sf001, source=live, out=out,
+                              checkpoint=f"{work}/checkpoint", every="1 second")
+        try:
+            wait_for(1)
+            _arrive(files[1:], live)
+            wait_for(2)
+            while any(q.status["isTriggerActive"] for q in spark.streams.active):
+                time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+        result = running.result(timeout=60)
+    assert_same(result, sf001, expected_sql("live_cpu_alerts"))
