@@ -25,6 +25,7 @@ STREAM_JOBS = {
     "live_cpu_alerts": jobs.live_cpu_alerts,
     "stream_parse_listings": jobs.stream_parse_listings,
     "stream_ingest_samples": jobs.stream_ingest_samples,
+    "stream_ingest_probed": jobs.stream_ingest_probed,
     "stream_carry_probes": jobs.stream_carry_probes,
 }
 
@@ -102,6 +103,34 @@ def test_stream_ingest_restart_equals_batch(spark, sf001, tmp_dir):
     assert_same(result, sf001, expected_sql("stream_ingest_samples"))
 
 
+def test_late_probes_and_ticks_correct_stored_samples(spark, sf0001, tmp_dir):
+    """Rows in any order, ticks cut in two, probes before and after their
+    samples, a replayed file and a restart leave the result as it is."""
+    live, staged = {}, {}
+    for table, parts in (("raw_samples", 5), ("probes", 3), ("listings", 3)):
+        files = _split(os.path.join(sf0001, f"{table}.parquet"), os.path.join(tmp_dir, table), parts)
+        live[table] = os.path.join(tmp_dir, f"{table}-live")
+        os.makedirs(live[table])
+        staged[table] = files
+    work = new_work_dir(spark, "probed-test")
+
+    def run():
+        return jobs.stream_ingest_probed(
+            spark, sf0001, source=live["raw_samples"], probes_source=live["probes"],
+            listings_source=live["listings"], out=f"{work}/out", checkpoint=f"{work}/checkpoint",
+            max_files_per_trigger=2)
+
+    _arrive([staged["raw_samples"][i] for i in (4, 0, 2)], live["raw_samples"])
+    _arrive(staged["probes"][1:], live["probes"])
+    _arrive(staged["listings"][:1], live["listings"])
+    run()
+    _arrive([staged["raw_samples"][i] for i in (3, 1)], live["raw_samples"])
+    _arrive(staged["probes"][:1], live["probes"])
+    _arrive(staged["listings"][1:], live["listings"])
+    os.link(staged["raw_samples"][0], os.path.join(live["raw_samples"], "replayed.parquet"))
+    assert_same(run(), sf0001, expected_sql("stream_ingest_probed"))
+
+
 def _split_at(src: str, dst: str, cutoff: float) -> list[str]:
     """Rows of ``src`` with ``ts <= cutoff`` and the rest, as two files in stored order."""
     import pyarrow.compute as pc
