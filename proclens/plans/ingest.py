@@ -7,8 +7,8 @@
 2. on ``(host, ts, node)``: every process meets its children once to attach
    child lists.
 
-Owners come from a broadcast of the account directory (size-checked), and the
-result is written partitioned by the UTC hour of each row.
+Owners come from a join with the account directory, which Spark broadcasts while
+it is small, and the result is written partitioned by the UTC hour of each row.
 """
 
 from __future__ import annotations

@@ -17,7 +17,7 @@ A replayed micro-batch sees what its first run saw and overwrites its own folder
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,16 +60,13 @@ def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _newest(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of the last batch that wrote each key."""
-    rows = rows.withColumn("batch", F.col("batch_id").cast("long"))
-    last = rows.groupBy(*key).agg(F.max("batch").alias("batch"))
-    return rows.join(last, [*key, "batch"], "left_semi").drop("batch")
-
-
 def stored_samples(spark: SparkSession, out: str) -> DataFrame:
     """The stored samples under ``out`` in their newest form, ``children`` as JSON text."""
-    return _newest(_stored(spark, f"{out}/samples", INGESTED_DDL), ["host", "ts"])
+    rows = _stored(spark, f"{out}/samples", INGESTED_DDL).withColumn(
+        "batch", F.col("batch_id").cast("long"))
+    # A batch that changes a row writes its whole tick.
+    last = rows.groupBy("host", "ts").agg(F.max("batch").alias("batch"))
+    return rows.join(last, ["host", "ts", "batch"], "left_semi").drop("batch")
 
 
 def _changed_pairs(readings: DataFrame, carried: DataFrame, since: DataFrame) -> DataFrame:
@@ -110,7 +107,9 @@ def probed_batch_writer(out: str, users: DataFrame, as_of: float, retention_days
         def carried(upto) -> DataFrame:
             rows = _stored(spark, f"{out}/carried", _CARRIED_DDL).where(
                 upto & (F.col("hour") >= hour_of(first - LONGEST_TICK)))
-            return _newest(rows, SAMPLE_KEY)
+            return rows.groupBy(*SAMPLE_KEY).agg(
+                F.max_by(F.struct("tick_no", *_PAIR), "batch_id").alias("last")
+            ).select(*SAMPLE_KEY, "last.*")
 
         changed = _changed_pairs(readings, carried(F.col("batch_id") < name), since)
         write_by_hour(changed, f"{out}/carried", batch_id=name)
