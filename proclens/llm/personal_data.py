@@ -1,7 +1,7 @@
 """Personal data in texts, also where it is disguised, with exact source positions.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found as
-written. Texts that show signs of a disguise then pass through a chain of
+written. Texts that show any sign of a disguise then pass through a chain of
 rewriting steps: look-alike and full-width characters become plain ones,
 invisible ones vanish, spelled digits become digits, and spelled "at" and "dot"
 become ``@`` and ``.``. Every character of the rewritten text remembers which
@@ -45,15 +45,26 @@ DIGIT_WORDS = {
     "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9",
 }
 _WORD = "(?:" + "|".join(DIGIT_WORDS) + ")"
-#: Single digit words occur in any prose; three in a row spell a number.
-_SPELLED = re.compile(rf"\b{_WORD}(?:[ -]{_WORD}){{2,}}\b", re.IGNORECASE)
-_SPELLED_ONE = re.compile(rf"\b{_WORD}\b(?=(?: dot | ?\.|[ -][0-9])|$)|(?<=[0-9.]){_WORD}\b|(?<= dot ){_WORD}\b", re.IGNORECASE)
+_WORDS = rf"{_WORD}(?:[ -]{_WORD})*"
+#: Single digit words occur in any prose. Three in a row spell a number; fewer do beside digits, dots and the end.
+_SPELLED = re.compile(
+    rf"(?=[efnostz])(?:\b{_WORD}(?:[ -]{_WORD}){{2,}}\b|\b{_WORDS}\b(?= dot | ?\.|[ -][0-9]|$)"
+    rf"|(?:(?<=[0-9.])|(?<= dot )){_WORDS}\b|(?<=[0-9][ -]){_WORD}[ -]{_WORD}\b)",
+    re.IGNORECASE,
+)
+#: One digit word after digits may as well begin the next phrase, so it only counts where nothing is found without it.
+_SPELLED_LAST = re.compile(rf"(?<=[0-9][ -]){_WORD}\b", re.IGNORECASE)
 _BRACKET_AT = re.compile(r"\s*[\[({<]\s*(?:at|arroba|@)\s*[\])}>]\s*", re.IGNORECASE)
 _BRACKET_DOT = re.compile(r"\s*[\[({<]\s*(?:dot|punkt|punto|point|\.)\s*[\])}>]\s*", re.IGNORECASE)
 #: A bare " at " counts only before a host whose dots are spelled too.
 _SPACED_AT = re.compile(r"(?<=[A-Za-z0-9]) +at +(?=[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)* +dot +[A-Za-z0-9])", re.IGNORECASE)
 _SPACED_DOT = re.compile(r"(?<=[A-Za-z0-9]) +dot +(?=[A-Za-z0-9])", re.IGNORECASE)
 _PLUS = re.compile(r"\bplus +(?=[0-9])", re.IGNORECASE)
+#: Occurs in every lower-cased text that a pattern above matches, and is quicker to look for.
+_SIGN = re.compile(
+    rf"{_WORD}(?:[ -](?:{_WORD}|[0-9])| ?\.|$)|(?:\.|[0-9][ -]?){_WORD}|plus +[0-9]|dot"
+    r"|[\[({<]\s*(?:at|arroba|@|punkt|punto|point|\.)\s*[\])}>]"
+)
 
 Span = tuple[str, int, int]
 
@@ -115,34 +126,37 @@ class Rewritten:
             self.text = "".join([*parts, self.text[at:]])
             self.starts, self.ends = starts + self.starts[at:], ends + self.ends[at:]
 
-    def source(self, span: Span) -> Span:
-        """A span of the rewritten text as one of the source text."""
-        kind, start, end = span
-        return kind, self.starts[start], self.ends[end - 1]
+    def spans(self) -> list[Span]:
+        """Identifiers in the rewritten text, as spans of the source text."""
+        return [(kind, self.starts[start], self.ends[end - 1]) for kind, start, end in plain_spans(self.text)]
 
 
 def _spelled_number(words: str) -> str:
     return "".join(DIGIT_WORDS[w] for w in re.split("[ -]", words.lower()))
 
 
+def _apart(spans: list[Span], known: list[Span]) -> list[Span]:
+    """The spans that touch no known one of their kind."""
+    return [s for s in spans if not any(k == s[0] and a < s[2] and s[1] < b for k, a, b in known)]
+
+
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that only show after rewriting; those that touch a plain one of their kind are left out."""
-    odd = not text.isascii() and _ODD.search(text)
-    lower = text.lower()
-    dotted = "dot" in lower or _BRACKET_AT.search(text) or _BRACKET_DOT.search(text)
-    if not (odd or dotted or _SPELLED.search(lower)):
+    if not (not text.isascii() and _ODD.search(text) or _SIGN.search(text.lower())):
         return []
     new = Rewritten(text)
     new.rewrite(_ODD, _PLAIN.__getitem__)
     new.rewrite(_SPELLED, _spelled_number)
-    new.rewrite(_SPELLED_ONE, _spelled_number)
     new.rewrite(_BRACKET_AT, lambda _: "@")
     new.rewrite(_BRACKET_DOT, lambda _: ".")
     new.rewrite(_SPACED_AT, lambda _: "@")
     new.rewrite(_SPACED_DOT, lambda _: ".")
     new.rewrite(_PLUS, lambda _: "+")
-    found = [new.source(s) for s in plain_spans(new.text)] if new.text != text else []
-    return [s for s in found if not any(k == s[0] and a < s[2] and s[1] < b for k, a, b in plain)]
+    found = _apart(new.spans(), plain)
+    if _SPELLED_LAST.search(new.text):
+        new.rewrite(_SPELLED_LAST, _spelled_number)
+        found += _apart(new.spans(), plain + found)
+    return in_order(found)
 
 
 SPANS = ArrayType(

@@ -51,12 +51,32 @@ def test_plain_identifiers_equal_the_plain_patterns(text):
         ("call plus one four one five five five five one two three four", "plus one four one five five five five one two three four"),
         ("from 192 dot 168 dot 0 dot 1", "192 dot 168 dot 0 dot 1"),
         ("we sat at home, one two three, and the dot was red", None),
+        ("call plus 49 170 1234567", "plus 49 170 1234567"),
+        ("from 192.168.one.10", "192.168.one.10"),
+        ("from 192.168.0.one zero", "192.168.0.one zero"),
+        ("call +49 170 four 123 567", "+49 170 four 123 567"),
+        ("call +1 415 five five 5 0134 now", "+1 415 five five 5 0134"),
+        ("call +1 415 555 01 three four now", "+1 415 555 01 three four"),
+        ("call +49 170 1234 seven, bye", "+49 170 1234 seven"),
+        ("call plus 1 415 555 0134 one day", "plus 1 415 555 0134"),
     ],
 )
 def test_disguised_identifiers_map_back_to_the_source(text, hidden):
     assert [text[a:b] for _, a, b in disguised_spans(text, plain_spans(text))] == ([hidden] if hidden else [])
 
 
+#: Made-up fragments of disguised identifiers.
+DISGUISES = ["one", "Five", "oh", " ", "-", ".", "1", "192", "4155550134", "+", "plus ", "a", "b.org", " at ", "(at)", " dot ", "[ . ]", "<punkt>"]
+
+
+@given(st.lists(st.sampled_from(DISGUISES), max_size=12).map("".join))
+@settings(max_examples=1000, deadline=None)
+def test_an_unrelated_word_changes_no_finding(text):
+    before = "anecdotes;"
+    longer = disguised_spans(before + text, plain_spans(before + text))
+    assert disguised_spans(text, plain_spans(text)) == [(k, a - len(before), b - len(before)) for k, a, b in longer]
+
+
 def test_document_digest(spark, tmp_dir):
     text = "1.2.3.4 or a@b.org or c (at) d.org"  # made-up identifiers
     spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_dir}/documents.parquet")
