@@ -2,8 +2,8 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found as
 written. Texts that show any sign of a disguise then pass through a chain of
-rewriting steps: look-alike and full-width characters become plain ones,
-invisible ones vanish, spelled digits become digits, and spelled "at" and "dot"
+rewriting steps: look-alike letters, digits of any script, spaces, hyphens and
+compatibility forms become plain ones, invisible ones vanish, spelled digits become digits, and spelled "at" and "dot"
 become ``@`` and ``.``. Every character of the rewritten text remembers which
 source characters it stands for, so what is found there maps back to the source.
 """
@@ -11,6 +11,7 @@ source characters it stands for, so what is found there maps back to the source.
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -30,15 +31,37 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 
-#: Cyrillic and Greek letters, each with the Latin letter that it looks like.
+#: Cyrillic, Greek and Turkish letters, each with the Latin letter that it looks like.
 LOOK_ALIKES = {
     "а": "a", "е": "e", "о": "o", "р": "p", "с": "c", "у": "y", "х": "x", "і": "i", "ј": "j", "ѕ": "s", "ԁ": "d",
     "А": "A", "В": "B", "Е": "E", "К": "K", "М": "M", "Н": "H", "О": "O", "Р": "P", "С": "C", "Т": "T", "Х": "X",
     "α": "a", "ο": "o", "ν": "v", "ι": "i", "Α": "A", "Β": "B", "Ε": "E", "Η": "H", "Ι": "I", "Κ": "K", "Μ": "M",
-    "Ν": "N", "Ο": "O", "Ρ": "P", "Τ": "T", "Χ": "X",
+    "Ν": "N", "Ο": "O", "Ρ": "P", "Τ": "T", "Χ": "X", "ı": "i", "İ": "I",
 }
-_PLAIN = LOOK_ALIKES | {chr(c): chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F)} | dict.fromkeys("­​‌‍⁠﻿", "")
-_ODD = re.compile("[" + "".join(map(re.escape, _PLAIN)) + "]")
+#: Hyphens whose compatibility form is not the plain one.
+_HYPHENS = "\u058a\u1806\u2010\u2011\u2043"
+
+
+def _plain_form(char: str) -> str:
+    """What a character looks like in ASCII, nothing if it is invisible, or the character itself."""
+    kind, digit = unicodedata.category(char), unicodedata.digit(char, None)
+    if kind == "Cf" or "\ufe00" <= char <= "\ufe0f" or char == "\u034f":
+        return ""
+    if digit is not None:
+        return str(digit)
+    if kind == "Zs" or char in _HYPHENS:
+        return " " if kind == "Zs" else "-"
+    form = unicodedata.normalize("NFKC", char) if unicodedata.decomposition(char) else char
+    form = "".join(LOOK_ALIKES.get(c, c) for c in form)
+    return form if form.isascii() else char
+
+
+#: No other character has an ASCII form.
+_PLAIN = {c: p for c in map(chr, (*range(0x80, 0x20000), *range(0xE0000, 0xE0080))) if (p := _plain_form(c)) != c}
+#: Classes list characters above U+FFFF one by one, which is slow, so all of those are looked up instead.
+_ODD = re.compile("[" + "".join(c for c in _PLAIN if c <= "\uffff") + "\U00010000-\U0010ffff]")
+#: Dashes group digits as hyphens do, but part words.
+_DASH = re.compile(r"[\u2012-\u2015\u2212\ufe31\ufe32\ufe58](?<![^\W\d_].)(?![^\W\d_])")
 
 DIGIT_WORDS = {
     "zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4",
@@ -140,12 +163,23 @@ def _apart(spans: list[Span], known: list[Span]) -> list[Span]:
     return [s for s in spans if not any(k == s[0] and a < s[2] and s[1] < b for k, a, b in known)]
 
 
+def _look_alike(text: str) -> Rewritten | None:
+    """The text in plain characters; None if it is in them already."""
+    if text.isascii() or not (_ODD.search(text) or _DASH.search(text)):
+        return None
+    new = Rewritten(text)
+    new.rewrite(_ODD, lambda c: _PLAIN.get(c, c))
+    new.rewrite(_DASH, lambda _: "-")
+    return new
+
+
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that only show after rewriting; those that touch a plain one of their kind are left out."""
-    if not (not text.isascii() and _ODD.search(text) or _SIGN.search(text.lower())):
-        return []
-    new = Rewritten(text)
-    new.rewrite(_ODD, _PLAIN.__getitem__)
+    new = _look_alike(text)
+    alike = new.spans() if new else []
+    if not _SIGN.search((new.text if new else text).lower()):
+        return _apart(alike, plain)
+    new = new or Rewritten(text)
     new.rewrite(_SPELLED, _spelled_number)
     new.rewrite(_BRACKET_AT, lambda _: "@")
     new.rewrite(_BRACKET_DOT, lambda _: ".")
@@ -153,12 +187,20 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
     new.rewrite(_SPACED_DOT, lambda _: ".")
     new.rewrite(_PLUS, lambda _: "+")
     found = _apart(new.spans(), plain)
+    found += _apart(alike, plain + found)
     if _SPELLED_LAST.search(new.text):
         new.rewrite(_SPELLED_LAST, _spelled_number)
         found += _apart(new.spans(), plain + found)
     return in_order(found)
 
 
+def spans_to_redact(text: str) -> list[Span]:
+    """All identifiers, and the whole of those that are written plainly only in part."""
+    plain, new = plain_spans(text), _look_alike(text)
+    whole = [s for s in new.spans() if s not in plain] if new else []
+    return in_order(plain + whole + disguised_spans(text, plain))
+
+
 SPANS = ArrayType(
     StructType(
         [
@@ -207,8 +249,8 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
             column = part.schema.get_field_index("text")
             out = []
             for text, given in zip(texts, part.column(column).is_valid().to_pylist(), strict=True):
-                plain, parts, at = plain_spans(text), [], 0
-                for kind, start, end in in_order(plain + disguised_spans(text, plain)):
+                parts, at = [], 0
+                for kind, start, end in spans_to_redact(text):
                     if start >= at:
                         parts += [text[at:start], f"[{kind}]"]
                     at = max(at, end)

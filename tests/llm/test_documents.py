@@ -59,6 +59,13 @@ def test_plain_identifiers_equal_the_plain_patterns(text):
         ("call +1 415 555 01 three four now", "+1 415 555 01 three four"),
         ("call +49 170 1234 seven, bye", "+49 170 1234 seven"),
         ("call plus 1 415 555 0134 one day", "plus 1 415 555 0134"),
+        ("card 4929\u00a03483\u00a08514\u00a06306.", "4929\u00a03483\u00a08514\u00a06306"),
+        ("take one 4929\u20113483\u20108514\u20136306", "4929\u20113483\u20108514\u20136306"),
+        ("call +49\u202f170\u202f1234567", "+49\u202f170\u202f1234567"),
+        ("call \u202a+49 170 1234\u2060567\u202c", "+49 170 1234\u2060567"),
+        ("from \U0001d7cf\U0001d7d7\U0001d7d0.168.\u0661.\u0662 \U0001f600", "\U0001d7cf\U0001d7d7\U0001d7d0.168.\u0661.\u0662"),
+        ("to john\ufe6bexample\u2024com", "john\ufe6bexample\u2024com"),
+        ("F\u0130VE 5 and f\u0131ve 5", None),
     ],
 )
 def test_disguised_identifiers_map_back_to_the_source(text, hidden):
@@ -90,6 +97,8 @@ def test_document_digest(spark, tmp_dir):
 def test_redaction_keeps_rows_and_other_columns(spark, documents):
     one = spark.createDataFrame([(1, "mail a@b.org or c (at) d.org"), (2, None)], "doc_id long, text string")
     assert [r.text for r in redact_personal_data(one).orderBy("doc_id").collect()] == ["mail [email] or [email]", None]
+    partly = spark.createDataFrame([(1, "to jo\u2024hn@b.org\u2014now")], "doc_id long, text string")
+    assert redact_personal_data(partly).first().text == "to [email]\u2014now"
     assert redact_personal_data(documents).exceptAll(documents).count() == 0
     assert find_personal_data(documents).where("size(spans) > 0").count() == 0
 
