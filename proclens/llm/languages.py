@@ -205,10 +205,13 @@ def identify_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame
 
 
 def in_known_languages(docs: DataFrame) -> DataFrame:
-    """The documents whose language can be told, with their own columns; all of them if none is labelled."""
+    """The documents whose language can be told, with their own columns; all that have letters if none is labelled.
+
+    A text in a language that was never learned counts as the learned one that is closest, and stays.
+    """
     trees = learn_languages(docs)
     if trees is None:
-        return docs
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = identify_languages(docs, trees)
     return judged.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
 

@@ -146,6 +146,8 @@ def test_languages_of_documents_never_learned_from(spark, documents):
     assert in_known_languages(docs).count() == 400
     assert {r.lang_pred for r in identify_languages(documents, None).collect()} == {"und"}
     assert in_known_languages(documents.limit(0)).count() == 0
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert in_known_languages(unlabelled).count() == 400
 
 
 def test_quality_of_unlabelled_documents(spark, documents):
