@@ -10,6 +10,8 @@ window also prunes whole hour folders.
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -45,6 +47,27 @@ def trailing_window(m: DataFrame, as_of: float = DEFAULT_AS_OF,
     return out
 
 
+def kept_since(rows: DataFrame, cutoff: float | None) -> DataFrame:
+    """Rows with ``ts >= cutoff`` of a table split by ``hour``; all rows without a cutoff."""
+    if cutoff is None:
+        return rows
+    return rows.where((F.col("ts") >= F.lit(float(cutoff))) & (F.col("hour") >= F.lit(hour_of(cutoff))))
+
+
+def retention_cutoff(as_of: float, days: float, moving: bool = False) -> Callable[[], float | None]:
+    """A function that tells the oldest time to keep: ``days`` before ``as_of``, none for 0 days.
+
+    With ``moving``, ``as_of`` is the time of this call and goes on with the clock, for jobs that
+    run for weeks. Retention never depends on the newest sample, which a fast clock may have put ahead.
+    """
+    started = time.time()
+
+    def cutoff() -> float | None:
+        passed = time.time() - started if moving else 0.0
+        return as_of + passed - days * 86400 if days else None
+    return cutoff
+
+
 def user_predicate(user: str | None) -> Column | None:
     """The selector's predicate on ``user_name``; None when it keeps everyone.
 

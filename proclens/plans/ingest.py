@@ -21,6 +21,7 @@ from proclens.functions.columns import hour_key
 from proclens.functions.listings import cwd_from_listing, fd_count
 from proclens.operators import enrich as E
 from proclens.operators import load, runs, tree
+from proclens.operators.scope import hour_of
 from proclens.plans import tables
 from proclens.schema import INGESTED_COLUMNS
 from proclens.session import checkpoint_root, new_work_dir
@@ -38,14 +39,18 @@ INGESTED_DDL = ("host string, ts double, pid bigint, ppid bigint, name string, "
                 "num_fds bigint, children string, hour string, batch_id string")
 
 
-def write_delivery(spark: SparkSession, samples: DataFrame, out: str, batch_id: str) -> None:
-    """Add one delivery to the store ``out``.
+def write_delivery(spark: SparkSession, samples: DataFrame, raw: DataFrame, out: str,
+                   batch_id: str) -> None:
+    """Add one delivery, the ``samples`` made from ``raw`` readings, to the store ``out``.
 
     Rows that other deliveries already stored are left out; the same delivery
-    written again replaces itself.
+    written again replaces itself. Only stored hours within the delivery's span
+    of time are read.
     """
-    if partition_values(spark, out, "hour"):
-        others = spark.read.schema(INGESTED_DDL).parquet(out).where(F.col("batch_id") != batch_id)
+    span = raw.agg(F.min("ts"), F.max("ts")).first() if partition_values(spark, out, "hour") else (None, None)
+    if span[0] is not None:
+        others = spark.read.schema(INGESTED_DDL).parquet(out).where(
+            F.col("hour").between(hour_of(span[0]), hour_of(span[1])) & (F.col("batch_id") != batch_id))
         samples = samples.join(others.select(*SAMPLE_KEY), list(SAMPLE_KEY), "left_anti")
     write_by_hour(samples, out, batch_id=batch_id)
 
@@ -85,9 +90,9 @@ def ingest_raw_samples(spark: SparkSession, data_dir: str, out: str | None = Non
     further deliveries into the same store get names of their own and add to it.
     """
     out = out or f"{new_work_dir(spark, 'ingest')}/samples"
-    enriched = enrich(tables.raw_samples(spark, data_dir), tables.users(spark, data_dir),
-                      _probe_sources(spark, data_dir))
-    write_delivery(spark, enriched, out, batch_id)
+    raw = tables.raw_samples(spark, data_dir)
+    enriched = enrich(raw, tables.users(spark, data_dir), _probe_sources(spark, data_dir))
+    write_delivery(spark, enriched, raw, out, batch_id)
     return read_ingested(spark, out)
 
 
@@ -108,7 +113,9 @@ def _root(raw: DataFrame, host: str | None, root_pid: int | None):
     if host is not None and root_pid is not None:
         return raw.sparkSession.createDataFrame([(host, int(root_pid))],
                                                 "host string, root_pid long")
-    return default_root(raw)
+    # Several steps look the root up; a reliable checkpoint finds it once.
+    checkpoint_root(raw.sparkSession)
+    return default_root(raw).checkpoint()
 
 
 def process_subtree(spark: SparkSession, data_dir: str, host: str | None = None,
@@ -141,16 +148,18 @@ def ingest_process_subtree(spark: SparkSession, data_dir: str, host: str | None
     """
     raw = tables.raw_samples(spark, data_dir)
     root = _root(raw, host, root_pid)
-    host_raw = raw.join(F.broadcast(root.select("host")), "host", "left_semi")
-    checkpoint_root(spark)
+
+    def of_host(rows: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(root.select("host")), "host", "left_semi")
+
+    probes = E.all_probes(of_host(tables.probes(spark, data_dir)), of_host(tables.listings(spark, data_dir)))
     # The tree and the written rows both read the enriched host; a reliable
     # checkpoint computes it once and survives the loss of an executor.
-    enriched = enrich(host_raw, tables.users(spark, data_dir),
-                      _probe_sources(spark, data_dir)).checkpoint(eager=True)
+    enriched = enrich(of_host(raw), tables.users(spark, data_dir), probes).checkpoint(eager=True)
     sub = tree.process_subtree(enriched.select("host", "ts", "pid", "ppid"), root)
     kept = enriched.join(sub.select("host", "ts", "pid"), on=SAMPLE_KEY, how="left_semi")
     out = out or f"{new_work_dir(spark, 'ingest_subtree')}/samples"
-    write_delivery(spark, kept, out, batch_id)
+    write_delivery(spark, kept, kept, out, batch_id)
     return read_ingested(spark, out).select(
         "host", "ts", "pid", "ppid", "name", "user_name", "cpu_percent", "mem_rss",
         "cwd", "num_fds", "children", "hour")

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from proclens.functions.children import children_json, parse_children
 from proclens.operators.quality import validate
-from proclens.operators.scope import DEFAULT_AS_OF
+from proclens.operators.scope import DEFAULT_AS_OF, kept_since, retention_cutoff
 from proclens.plans import tables
-from proclens.schema import SAMPLE_COLUMNS
+from proclens.schema import METRICS_SCHEMA, SAMPLE_COLUMNS
 from proclens.session import created_here, new_work_dir
 from proclens.sources.store import dedupe_samples, load_store, table_path
-from proclens.sources.writer import expire, write_by_hour
+from proclens.sources.writer import expire, partition_values, write_by_hour
 
 #: Default retention in days; 0 keeps everything.
 DEFAULT_RETENTION_DAYS = 7
@@ -43,8 +44,11 @@ def write_store_by_hour(spark: SparkSession, data_dir: str, out: str) -> None:
 
 
 def read_hour_store(spark: SparkSession, path: str) -> DataFrame:
-    """An hour-partitioned store read back in its stored column order."""
-    return spark.read.parquet(path).select(*STORED_COLUMNS)
+    """An hour-partitioned store read back in its stored column order; no rows if nothing was written."""
+    schema = T.StructType([*METRICS_SCHEMA.fields]).add("hour", "string").add("batch_id", "string")
+    if not partition_values(spark, path, "hour"):
+        return spark.createDataFrame([], schema).select(*STORED_COLUMNS)
+    return spark.read.schema(schema).parquet(path).select(*STORED_COLUMNS)
 
 
 def write_metrics_by_hour(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -67,9 +71,8 @@ def expire_metrics(spark: SparkSession, data_dir: str, as_of: float = DEFAULT_AS
     write_store_by_hour(spark, data_dir, out)
     if created_here(out):
         expire(spark, out, as_of, days)
-    kept = (spark.read.schema("host string, ts double, pid bigint, hour string").parquet(out)
-            .select("host", "ts", "pid", "hour"))
-    return kept.where(F.col("ts") >= as_of - days * 86400) if days else kept
+    kept = kept_since(read_hour_store(spark, out), retention_cutoff(as_of, days)())
+    return kept.select("host", "ts", "pid", "hour")
 
 
 def validate_metrics(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -80,4 +83,5 @@ def validate_metrics(spark: SparkSession, data_dir: str, out: str | None = None)
     checked = validate(tables.store(spark, data_dir))
     (checked.withColumn("quarantined", F.col("reason").isNotNull())
         .write.mode("overwrite").partitionBy("quarantined").parquet(out))
-    return spark.read.parquet(out).select("host", "ts", "pid", "src_file", "reason")
+    reasons = spark.read.schema("host string, ts double, pid long, src_file string, reason string").parquet(out)
+    return reasons.drop("quarantined")

@@ -14,6 +14,8 @@ let later scans skip on ``host`` and ``ts``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,6 +74,25 @@ def write_by_hour(samples: DataFrame, path: str, batch_id: str | None = None) ->
         .parquet(path))
 
 
+def daily_expiry() -> Callable[[SparkSession, str, float | None], None]:
+    """A function that, called after every write with the current cutoff, removes expired rows of
+    the store whenever the cutoff has moved on by a day.
+
+    Only stores made by this run lose files. Readers of a lasting store leave expired rows out, and
+    the storage's own life-cycle rules remove them."""
+    last = None
+
+    def run(spark: SparkSession, path: str, cutoff: float | None) -> None:
+        nonlocal last
+        if cutoff is None:
+            return
+        if last is not None and cutoff >= last + 86400 and created_here(path):
+            remove_before(spark, path, cutoff)
+        if last is None or cutoff >= last + 86400:
+            last = cutoff
+    return run
+
+
 def expire(spark: SparkSession, path: str, as_of: float, days: float = 7) -> None:
     """Apply retention to an hour-partitioned store made by this run.
 
@@ -80,9 +101,12 @@ def expire(spark: SparkSession, path: str, as_of: float, days: float = 7) -> Non
     before the cutoff hour are removed; the cutoff hour's folders are
     rewritten with their kept rows only.
     """
-    if not days:
-        return
-    cutoff = float(as_of) - float(days) * 86400
+    if days:
+        remove_before(spark, path, float(as_of) - float(days) * 86400)
+
+
+def remove_before(spark: SparkSession, path: str, cutoff: float) -> None:
+    """Remove the rows with ``ts < cutoff`` from an hour-partitioned store made by this run."""
     cut_hour = hour_of(cutoff)
     hours = partition_values(spark, path, "hour")
     for h in hours:

@@ -23,15 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from proclens.functions.columns import hour_key
 from proclens.operators.runs import carry_slow_fields
-from proclens.operators.scope import hour_of
+from proclens.operators.scope import hour_of, kept_since
 from proclens.plans.ingest import INGESTED_DDL, enrich
 from proclens.schema import RAW_SAMPLES_SCHEMA
 from proclens.sources.store import SAMPLE_KEY
-from proclens.sources.writer import partition_values, write_by_hour
+from proclens.sources.writer import daily_expiry, partition_values, write_by_hour
 
-#: Seconds within which a host's next tick follows while its collector runs.
-LONGEST_TICK = 3600
+#: Seconds of stored hours that are searched first for a host's tick before a batch.
+USUAL_PAUSE = 3600
 
 _PAIR = ["cwd", "num_fds"]
 _CARRIED = [*SAMPLE_KEY, "tick_no", *_PAIR]
@@ -69,58 +70,88 @@ def stored_samples(spark: SparkSession, out: str) -> DataFrame:
     return rows.join(last, ["host", "ts", "batch"], "left_semi").drop("batch")
 
 
-def _changed_pairs(readings: DataFrame, carried: DataFrame, since: DataFrame) -> DataFrame:
-    """Carried pairs from each host's ``since`` on that are new or differ from ``carried``."""
-    recent = readings.join(since, "host").where(F.col("ts") >= F.col("since"))
-    known = carried.join(since, "host")
-    # The last tick before the recomputed stretch stands in for all that came
-    # before: its pairs count as probes, which runs that go on pick up.
-    earlier = known.where(F.col("ts") < F.col("since"))
-    last_tick = earlier.groupBy("host").agg(F.max("ts").alias("ts"))
-    base = earlier.join(last_tick, ["host", "ts"], "left_semi")
-    samples = recent.where(~F.col("is_probe")).select(*SAMPLE_KEY, "tick_no").unionByName(
-        base.select(*SAMPLE_KEY, "tick_no"))
-    probes = recent.where("is_probe").select(*SAMPLE_KEY, *_PAIR).unionByName(
-        base.select(*SAMPLE_KEY, *_PAIR))
-    return carry_slow_fields(samples, probes).select(*_CARRIED).subtract(known.select(*_CARRIED))
+def _newest(carried: DataFrame) -> DataFrame:
+    return carried.groupBy(*SAMPLE_KEY).agg(
+        F.max_by(F.struct("tick_no", *_PAIR), "batch_id").alias("last")).select(*SAMPLE_KEY, "last.*")
 
 
-def probed_batch_writer(out: str, users: DataFrame, as_of: float, retention_days: float = 7
+def carried_pairs(spark: SparkSession, out: str) -> DataFrame:
+    """What each process carries at each tick: ``host, ts, pid, tick_no, cwd, num_fds``."""
+    return _newest(_stored(spark, f"{out}/carried", _CARRIED_DDL))
+
+
+def _tick_before(carried: DataFrame, since: DataFrame, first: float) -> DataFrame:
+    """Carried pairs of each host's last tick before its ``since``, however long ago that was."""
+    def last_ticks(rows: DataFrame, hosts: DataFrame) -> DataFrame:
+        earlier = rows.select("host", "ts").join(hosts, "host").where(F.col("ts") < F.col("since"))
+        return earlier.groupBy("host").agg(F.max("ts").alias("ts"))
+
+    near = hour_of(first - USUAL_PAUSE)
+    last = last_ticks(carried.where(F.col("hour") >= near), since)
+    quiet = since.join(last, "host", "left_anti")
+    if not quiet.isEmpty():
+        last = last.union(last_ticks(carried.where(F.col("hour") < near), quiet))
+    last = last.withColumn("hour", hour_key("ts"))
+    return _newest(carried.join(last, ["host", "ts", "hour"], "left_semi"))
+
+
+def carry_batch(spark: SparkSession, out: str, batch: DataFrame, name: str) -> DataFrame:
+    """Store a batch of :func:`all_readings` and the carried pairs that it changes.
+
+    The pairs of its hosts are worked out anew from the earliest tick that it
+    brings. Returns the stored readings of the hours since then.
+    """
+    write_by_hour(batch, f"{out}/readings", batch_id=name)
+    readings = _stored(spark, f"{out}/readings", _READINGS)
+    since = (readings.where(F.col("batch_id") == name)
+             .groupBy("host").agg(F.min("ts").alias("since")))
+    first = since.agg(F.min("since")).first()[0]
+    readings = readings.where(F.col("hour") >= hour_of(first))
+    carried = _stored(spark, f"{out}/carried", _CARRIED_DDL).where(F.col("batch_id") < name)
+
+    def recent(rows: DataFrame) -> DataFrame:
+        return rows.join(since, "host").where(F.col("ts") >= F.col("since"))
+
+    # The tick before stands in for all that came earlier: its pairs count as
+    # probes, which runs that go on pick up.
+    base = _tick_before(carried, since, first)
+    samples = recent(readings).where(~F.col("is_probe")).select(*SAMPLE_KEY, "tick_no")
+    probes = recent(readings).where("is_probe").select(*SAMPLE_KEY, *_PAIR)
+    pairs = carry_slow_fields(samples.unionByName(base.select(*samples.columns)),
+                              probes.unionByName(base.select(*probes.columns)))
+    known = _newest(recent(carried.where(F.col("hour") >= hour_of(first)))).unionByName(base)
+    write_by_hour(pairs.select(*_CARRIED).subtract(known.select(*_CARRIED)),
+                  f"{out}/carried", batch_id=name)
+    return readings
+
+
+def carrying_batch_writer(spark: SparkSession, out: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps :func:`carried_pairs` under ``out`` current."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            carry_batch(spark, out, batch, f"{batch_id:012d}")
+    return write
+
+
+def probed_batch_writer(out: str, users: DataFrame, cutoff: Callable[[], float | None]
                         ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that adds a batch of :func:`all_readings` to
-    the tables under ``out``. Samples older than ``retention_days`` before
-    ``as_of`` are not stored, but their probes still count for later ones."""
-    spark = users.sparkSession
-    cutoff = as_of - retention_days * 86400 if retention_days else None
+    the tables under ``out``. Samples older than the current ``cutoff`` are not
+    stored, but their probes still count for later ones."""
+    spark, expire_daily = users.sparkSession, daily_expiry()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
         name = f"{batch_id:012d}"
-        write_by_hour(batch, f"{out}/readings", batch_id=name)
-        readings = _stored(spark, f"{out}/readings", _READINGS)
-        since = (readings.where(F.col("batch_id") == name)
-                 .groupBy("host").agg(F.min("ts").alias("since")))
-        first = since.agg(F.min("since")).first()[0]
-        readings = readings.where(F.col("hour") >= hour_of(first))
-
-        def carried(upto) -> DataFrame:
-            rows = _stored(spark, f"{out}/carried", _CARRIED_DDL).where(
-                upto & (F.col("hour") >= hour_of(first - LONGEST_TICK)))
-            return rows.groupBy(*SAMPLE_KEY).agg(
-                F.max_by(F.struct("tick_no", *_PAIR), "batch_id").alias("last")
-            ).select(*SAMPLE_KEY, "last.*")
-
-        changed = _changed_pairs(readings, carried(F.col("batch_id") < name), since)
-        write_by_hour(changed, f"{out}/carried", batch_id=name)
-
-        ticks = (_stored(spark, f"{out}/carried", _CARRIED_DDL)
-                 .where(F.col("batch_id") == name).select("host", "ts").distinct())
-        if cutoff is not None:
-            ticks = ticks.where(F.col("ts") >= cutoff)
-        raw = (readings.where(~F.col("is_probe")).select(*RAW_SAMPLES_SCHEMA.names)
-               .join(ticks, ["host", "ts"], "left_semi"))
-        pairs = (carried(F.col("batch_id") <= name).select(*SAMPLE_KEY, *_PAIR)
-                 .join(ticks, ["host", "ts"], "left_semi"))
-        write_by_hour(enrich(raw, users, pairs), f"{out}/samples", batch_id=name)
+        readings = carry_batch(spark, out, batch, name)
+        carried = _stored(spark, f"{out}/carried", _CARRIED_DDL).where(F.col("batch_id") <= name)
+        ticks = kept_since(carried.where(F.col("batch_id") == name), cutoff()).select(
+            "host", "ts", "hour").distinct()
+        raw = (readings.where(~F.col("is_probe")).select(*RAW_SAMPLES_SCHEMA.names, "hour")
+               .join(ticks, ["host", "ts", "hour"], "left_semi").drop("hour"))
+        pairs = _newest(carried.join(ticks, ["host", "ts", "hour"], "left_semi"))
+        write_by_hour(enrich(raw, users, pairs.select(*SAMPLE_KEY, *_PAIR)),
+                      f"{out}/samples", batch_id=name)
+        expire_daily(spark, f"{out}/samples", cutoff())
     return write

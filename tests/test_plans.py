@@ -1,5 +1,7 @@
 """Physical plans have the shape the jobs are designed for."""
 
+import re
+
 from proclens.operators.scope import trailing_window
 from proclens.plans import dashboard, ingest, tables
 from proclens.plans.storage import write_store_by_hour
@@ -46,13 +48,16 @@ def test_no_python_in_batch_plans(spark, sf001):
         assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan, job.__name__
 
 
-def test_ingest_shuffles_twice(spark, sf001):
+def test_ingest_shuffles_full_readings_twice(spark, sf001):
+    """By process and day, and by tick. What passes from day to day is worked out from a few columns."""
     enriched = ingest.enrich(tables.raw_samples(spark, sf001), tables.users(spark, sf001),
                              ingest._probe_sources(spark, sf001))
-    plan = enriched._jdf.queryExecution().sparkPlan().toString()
-    full = enriched._jdf.queryExecution().executedPlan().toString()
-    assert full.count("Exchange hashpartitioning") == 2, full
-    assert plan
+    plan = enriched._jdf.queryExecution().executedPlan().toString()
+    by_day = re.findall(r"Exchange hashpartitioning\(host#\d+, pid#\d+L, day#\d+L, \d+\)", plan)
+    days = re.findall(r"Exchange hashpartitioning\(host#\d+, pid#\d+L, \d+\)", plan)
+    assert (len(by_day), len(days), plan.count("Exchange hashpartitioning")) == (2, 1, 4), plan
+    scans = [re.sub(r"#\d+L?", "", s).split(",") for s in re.findall(r"FileScan parquet \[([^]]*tick_no[^]]*)\]", plan)]
+    assert sorted(map(len, scans)) == [4, 13]
 
 
 def test_ingest_rerun_leaves_table_unchanged(spark, sf001):

@@ -3,14 +3,19 @@
 import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from proclens.operators import runs
+from proclens.operators.scope import retention_cutoff
+from proclens.plans import ingest
 from proclens.plans.sql import expected_sql
 from proclens.session import new_work_dir
-from proclens.sources.writer import partition_values
+from proclens.sources.writer import daily_expiry, partition_values, write_by_hour
 from proclens.streaming import jobs
 from tests.compare import assert_same
 
@@ -193,17 +198,67 @@ def test_a_host_far_ahead_makes_no_other_row_late(spark, sf0001, tmp_dir):
     pq.write_table(ahead.set_column(ts, "ts", late), os.path.join(tmp_dir, "ahead.parquet"))
     work = new_work_dir(spark, "ahead-test")
     _arrive([os.path.join(tmp_dir, "ahead.parquet"), *files], live)
-    got = jobs.stream_ingest_samples(spark, sf0001, source=live, out=f"{work}/out", retention_days=0,
+    got = jobs.stream_ingest_samples(spark, sf0001, source=live, out=f"{work}/out", days=0,
                                      checkpoint=f"{work}/checkpoint", max_files_per_trigger=1)
     keys = spark.read.parquet(src).select("host", "ts", "pid").distinct().count()
     assert got.select("host", "ts", "pid").distinct().count() == got.count() == keys + 1
 
 
-def test_a_probe_is_carried_on_from_rows_that_left_the_state():
-    from proclens.streaming.carry import _carried_at
-    base = [5, ["/home", 3]]
-    assert _carried_at({"60.0": 6, "70.0": 7}, {}, base, ["60.0", "70.0"]) == ["/home", 3]
-    assert _carried_at({"80.0": 8}, {}, base, ["80.0"]) is None
+#: Made-up ticks of one process: a restart that numbers ticks anew, a missed tick, a tick
+#: number twice, a clock set four hours ahead, and a run that goes on over midnight.
+RESTARTS = [*enumerate([5, 6, 7, 1, 2, 3, 5, 5, 6], 86_000), *enumerate([7, 8], 100_400), *enumerate([9, 10, 12], 172_799)]
+#: The start and length of each run, and what its samples carry.
+RUNS = ([(5, 3, None), (5, 3, "/a"), (5, 3, "/a")] + [(1, 3, None), (1, 3, "/b"), (1, 3, "/b")] + [(5, 1, None)]
+        + [(5, 6, "/c")] * 3 + [(5, 6, None)] + [(5, 6, None)] * 2 + [(12, 1, None)])
+PROBED = {86_001: "/a", 86_004: "/b", 86_007: "/c", 100_401: None}
+
+
+def _restarted(spark, path):
+    """Files with the ticks above, for a process that a copy on another host repeats, in a shuffled order."""
+    raw = [(h, float(ts), tick, 9, 1, "p", 7, "Run", 1.0, 1, 1, 1, 1) for h in ("h1", "h2") for ts, tick in RESTARTS]
+    ddl = ("host string, ts double, tick_no long, pid long, ppid long, name string, uid long, status string, "
+           "cpu_percent float, mem_rss long, mem_vms long, task_count long, start_time long")
+    probes = [(h, float(ts), 9, cwd, None) for h in ("h1", "h2") for ts, cwd in PROBED.items()]
+    tables = {"raw_samples": spark.createDataFrame(raw, ddl),
+              "probes": spark.createDataFrame(probes, "host string, ts double, pid long, cwd string, num_fds long"),
+              "listings": spark.createDataFrame([], "host string, ts double, pid long, cwd_output string, fds_output string"),
+              "users": spark.createDataFrame([(7, "u")], "uid long, user_name string")}
+    for name, table in tables.items():
+        rows = table.orderBy(F.xxhash64("ts")) if "ts" in table.columns else table
+        rows.repartition(4 if name == "raw_samples" else 1).write.parquet(f"{path}/{name}.parquet")
+    return tables
+
+
+def test_runs_and_probes_after_restarts_and_clock_steps(spark, tmp_dir):
+    tables = _restarted(spark, tmp_dir)
+    want = {(h, ts): run for h in ("h1", "h2") for (ts, _), run in zip(RESTARTS, RUNS, strict=True)}
+    got = runs.presence_runs(tables["raw_samples"]).collect()
+    assert {(r.host, r.ts): (r.run_start, r.run_len) for r in got} == {k: run[:2] for k, run in want.items()}
+
+    carried = {k: cwd for k, (_, _, cwd) in want.items()}
+    for job in (ingest.carry_slow_fields, ingest.ingest_raw_samples,
+                partial(jobs.stream_carry_probes, max_files_per_trigger=1),
+                partial(jobs.stream_ingest_probed, max_files_per_trigger=1, days=0)):
+        rows = job(spark, tmp_dir).collect()
+        assert {(r.host, r.ts): r.cwd for r in rows} == carried
+        assert len(rows) == len(carried)
+
+
+def test_stored_rows_expire_while_a_stream_runs(spark, tmp_dir, monkeypatch):
+    day = 86_400
+    now = [1000 * day]
+    monkeypatch.setattr(time, "time", lambda: now[0])
+    cutoff = retention_cutoff(20 * day, 7, moving=True)
+    expire_daily = daily_expiry()
+    out = new_work_dir(spark, "expiry-test")
+    write_by_hour(spark.range(10, 22).selectExpr("id * 86400D AS ts", "'h' AS host"), out)
+    kept = []
+    for passed in (0, 0.5, 1, 3):
+        now[0] = (1000 + passed) * day
+        expire_daily(spark, out, cutoff())
+        kept.append(spark.read.parquet(out).agg(F.min("ts") / day).first()[0])
+    assert kept == [10, 10, 14, 16]
+    assert retention_cutoff(20 * day, 7)() == 13 * day and retention_cutoff(20 * day, 0, True)() is None
 
 
 def test_alerts_survive_a_restart_with_readings_in_any_order(spark, sf001, tmp_dir):
