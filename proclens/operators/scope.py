@@ -34,6 +34,11 @@ def hour_of(epoch: float) -> str:
     return datetime.fromtimestamp(epoch, tz=timezone.utc).strftime("%Y-%m-%dT%H")
 
 
+def epoch_of(hour: str) -> float:
+    """Epoch value at which an hour key begins."""
+    return datetime.strptime(hour + "+0000", "%Y-%m-%dT%H%z").timestamp()
+
+
 def trailing_window(m: DataFrame, as_of: float = DEFAULT_AS_OF,
                     window: float = DEFAULT_WINDOW) -> DataFrame:
     """Rows with ``ts > as_of - window``; rows after ``as_of`` are kept."""

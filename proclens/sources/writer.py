@@ -67,7 +67,7 @@ def write_by_hour(samples: DataFrame, path: str, batch_id: str | None = None) ->
         out = out.withColumn("batch_id", F.lit(str(batch_id)))
         parts.append("batch_id")
     (out.hint("rebalance", "hour")
-        .sortWithinPartitions(*parts, "host", "ts")
+        .sortWithinPartitions(*parts, *(c for c in ("host", "ts") if c in out.columns))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)

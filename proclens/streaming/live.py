@@ -1,29 +1,37 @@
-"""The live dashboard: windowed aggregates kept current as samples stream in.
+"""The live dashboard: reports of moving windows kept current as samples stream in.
 
 Windows are ``[start, start + window)`` for every ``start`` that is a multiple
 of ``slide`` since the epoch (UTC). Every such window is a whole number of
-*panes*, tumbling intervals of ``gcd(window, slide)`` seconds, so the stream
-aggregates each sample once, into its pane, instead of once per window it
-falls in (ten times for the default 300 s window sliding by 30 s). Replayed
-rows are dropped within the lateness bound, and the pane state is emitted in
-update mode. A small batch step then spreads each pane row over the windows
-containing it and does the second level (sums over processes, ranks); Spark
-cannot chain a second aggregation behind an update-mode one.
+*panes*, tumbling intervals of ``gcd(window, slide)`` seconds, so each sample
+is summed up once, in its pane, instead of once per window it falls in (ten
+times for the default 300 s window sliding by 30 s).
+
+Three tables, each split by hour and micro-batch, take the place of stream state:
+``samples`` as they arrived, the figures of every ``panes``, and the rows of every
+window (``windows``). A batch works out anew only the panes that it brings samples
+for and the windows that hold these, from the hours around them. So a batch costs the
+same however long the stream has run, no row is ever too late, and a repeated batch
+overwrites its own folders.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from proclens.functions.columns import round_half_up
+from proclens.functions.columns import hour_key, round_half_up
 from proclens.operators.reports import _ranked
-from proclens.operators.scope import filter_user
-from proclens.streaming.io import DEFAULT_LATENESS, with_event_time
+from proclens.operators.scope import epoch_of, filter_user, hour_of
+from proclens.sources.store import dedupe_samples
+from proclens.sources.writer import partition_values, write_by_hour
 
-KEY = ["host", "ts", "pid"]
+#: Columns of a sample that live reports use.
+SAMPLE = ["host", "ts", "pid", "name", "user_name", "cpu_percent", "mem_rss"]
 
 
 def default_slide(window: int) -> int:
@@ -43,78 +51,44 @@ def pane_size(window: int, slide: int | None = None) -> int:
     return math.gcd(int(window), int(slide or default_slide(window)))
 
 
-def _windowed(stream: DataFrame, window: int, slide: int | None, user: str | None,
-              lateness: str | None) -> tuple[DataFrame, Column]:
-    rows = filter_user(with_event_time(stream, lateness), user)
-    rows = rows.dropDuplicatesWithinWatermark(KEY) if lateness else rows.dropDuplicates(KEY)
-    return rows, F.window("event_time", f"{pane_size(window, slide)} seconds")
-
-
 def _cpu() -> Column:
     return F.col("cpu_percent").cast("double")
 
 
-def process_windows(stream: DataFrame, window: int = 300, slide: int | None = None,
-                    user: str | None = None, lateness: str | None = DEFAULT_LATENESS,
-                    by=()) -> DataFrame:
-    """Streaming state per pane and process: CPU sum and count, peak memory.
+def process_panes(*by: str) -> Callable[[DataFrame], DataFrame]:
+    """Per pane and process: CPU sum and count, peak memory. ``by`` adds grouping columns."""
+    return lambda samples: samples.groupBy("pane", *by, "host", "pid").agg(
+        F.sum(_cpu()).alias("cpu_sum"), F.count(_cpu()).alias("cpu_n"), F.max("mem_rss").alias("peak_rss"))
 
-    ``by`` adds grouping columns (e.g. name and owner) in front of the process.
-    """
-    rows, w = _windowed(stream, window, slide, user, lateness)
-    return rows.groupBy(w.alias("window"), *by, "host", "pid").agg(
-        F.sum(_cpu()).alias("cpu_sum"), F.count(_cpu()).alias("cpu_n"),
-        F.max("mem_rss").alias("peak_rss"))
 
+def user_panes(samples: DataFrame) -> DataFrame:
+    """Owners seen in each pane (null as ``''``)."""
+    return samples.select("pane", F.coalesce("user_name", F.lit("")).alias("user_name")).distinct()
 
-def user_windows(stream: DataFrame, window: int = 300, slide: int | None = None,
-                 lateness: str | None = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming state per pane and owner (null as ``''``)."""
-    rows, w = _windowed(stream, window, slide, None, lateness)
-    return rows.groupBy(w.alias("window"),
-                        F.coalesce("user_name", F.lit("")).alias("user_name")).count()
 
+def name_panes(samples: DataFrame) -> DataFrame:
+    """Per pane and ``(host, pid, name, user_name)``: last seen."""
+    return samples.groupBy("pane", "host", "pid", "name", "user_name").agg(F.max("ts").alias("last_seen"))
 
-def process_name_windows(stream: DataFrame, window: int = 300, slide: int | None = None,
-                         user: str | None = None, lateness: str | None = DEFAULT_LATENESS
-                         ) -> DataFrame:
-    """Streaming state per pane and ``(host, pid, name, user_name)``: last seen."""
-    rows, w = _windowed(stream, window, slide, user, lateness)
-    return rows.groupBy(w.alias("window"), "host", "pid", "name", "user_name").agg(
-        F.max("ts").alias("last_seen"))
 
-
-def flatten_window(df: DataFrame) -> DataFrame:
-    """``window`` struct as ``window_start, window_end`` columns."""
-    rest = [c for c in df.columns if c != "window"]
-    return df.select(F.col("window.start").alias("window_start"),
-                     F.col("window.end").alias("window_end"), *rest)
+WINDOW_KEY = ["window_start", "window_end"]
 
 
-WINDOW_KEY = ["window_start", "window_end"]
+def spread_panes(panes: DataFrame, window: int, slide: int) -> DataFrame:
+    """Pane rows repeated once for every window ``[s, s + window)``, ``s`` a multiple of
+    ``slide``, that contains the whole pane: ``window_start, window_end`` in place of ``pane``."""
+    first = F.ceil((F.col("pane") + pane_size(window, slide) - window) / slide).cast("long") * slide
+    last = F.floor(F.col("pane") / slide).cast("long") * slide
+    starts = F.when(first <= last, F.sequence(first, last, F.lit(slide).cast("long")))
+    start = F.col("start")
+    return panes.withColumn("start", F.explode(starts)).select(
+        F.timestamp_seconds(start).alias("window_start"), F.timestamp_seconds(start + window).alias("window_end"),
+        *(c for c in panes.columns if c != "pane"))
 
 
-def spread_panes(state: DataFrame, window: int, slide: int | None = None) -> DataFrame:
-    """Pane rows (``window_start`` is the pane start) repeated once for every
-    window ``[s, s + window)``, ``s`` a multiple of ``slide``, that contains
-    the whole pane; ``window_start, window_end`` then name that window."""
-    slide = int(slide or default_slide(window))
-    window, pane = int(window), pane_size(window, slide)
-    p = (F.unix_micros("window_start") / 1_000_000).cast("long")
-    first = F.ceil((p + pane - window) / slide).cast("long") * slide
-    last = F.floor(p / slide).cast("long") * slide
-    starts = F.when(first <= last, F.sequence(first, last, F.lit(slide).cast("long"))) \
-        .otherwise(F.array().cast("array<bigint>"))
-    spread = state.drop("window_end").withColumn("_s", F.explode(starts))
-    return spread.withColumns({
-        "window_start": F.timestamp_seconds("_s"),
-        "window_end": F.timestamp_seconds(F.col("_s") + window),
-    }).drop("_s")
-
-
-def process_figures(panes: DataFrame, window: int, slide: int | None = None, by=()) -> DataFrame:
-    """Per window and process, from pane state: CPU sum and count, peak memory."""
-    return spread_panes(panes, window, slide).groupBy(*WINDOW_KEY, *by, "host", "pid").agg(
+def process_figures(spread: DataFrame, *by: str) -> DataFrame:
+    """Per window and process, from its panes: CPU sum and count, peak memory."""
+    return spread.groupBy(*WINDOW_KEY, *by, "host", "pid").agg(
         F.sum("cpu_sum").alias("cpu_sum"), F.sum("cpu_n").alias("cpu_n"),
         F.max("peak_rss").alias("peak_rss"))
 
@@ -140,3 +114,93 @@ def leaderboard_of_windows(state: DataFrame, order_by: str, limit: int = 10) ->
     order = [F.col(order_by).desc_nulls_last(), F.col("name").asc_nulls_last(),
              F.col("user_name").asc_nulls_last()]
     return _ranked(groups, order, limit, by=WINDOW_KEY)
+
+
+@dataclass(frozen=True)
+class LiveReport:
+    """A report over moving windows: figures of a pane from its samples, and rows of
+    windows from the figures of their panes (see :func:`spread_panes`)."""
+
+    window: int
+    slide: int
+    user: str | None
+    panes: Callable[[DataFrame], DataFrame]
+    windows: Callable[[DataFrame], DataFrame]
+
+
+def summary_report(window: int, slide: int | None, user: str | None) -> LiveReport:
+    return LiveReport(window, slide or default_slide(window), user, process_panes(),
+                      lambda spread: summary_of_windows(process_figures(spread)))
+
+
+def leaderboard_report(window: int, slide: int | None, user: str | None, order_by: str,
+                       limit: int) -> LiveReport:
+    by = ("name", "user_name")
+    return LiveReport(window, slide or default_slide(window), user, process_panes(*by),
+                      lambda spread: leaderboard_of_windows(process_figures(spread, *by), order_by, limit))
+
+
+def user_report(window: int, slide: int | None) -> LiveReport:
+    return LiveReport(window, slide or default_slide(window), None, user_panes, lambda spread: spread.distinct())
+
+
+def process_report(window: int, slide: int | None, user: str | None) -> LiveReport:
+    key = [*WINDOW_KEY, "host", "pid", "name", "user_name"]
+    return LiveReport(window, slide or default_slide(window), user, name_panes,
+                      lambda spread: spread.groupBy(*key).agg(F.max("last_seen").alias("last_seen")))
+
+
+def _read_hours(spark: SparkSession, path: str, schema: T.StructType, hours: set[str] | None = None) -> DataFrame:
+    """Rows of some hours of a table split by hour and batch, or of all. Other hours aren't even listed."""
+    schema = T.StructType([*schema.fields]).add("hour", "string").add("batch_id", "string")
+    there = [h for h in partition_values(spark, path, "hour") if hours is None or h in hours]
+    if not there:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/hour={h}" for h in there))
+
+
+def _newest(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that the last batch wrote for each ``key``. A batch writes all rows of a key."""
+    last = rows.groupBy("hour", key).agg(F.max("batch_id").alias("batch_id"))
+    return rows.join(last, ["hour", key, "batch_id"], "left_semi").drop("hour", "batch_id")
+
+
+def report_schemas(spark: SparkSession, report: LiveReport, samples: DataFrame) -> tuple[T.StructType, ...]:
+    """Columns of the three tables of a report."""
+    samples = filter_user(samples, report.user).select(*SAMPLE, F.lit(0).cast("long").alias("pane"))
+    panes = report.panes(samples)
+    return samples.schema, panes.schema, report.windows(spread_panes(panes, report.window, report.slide)).schema
+
+
+def report_batch_writer(spark: SparkSession, out: str, report: LiveReport, schemas: tuple[T.StructType, ...]
+                        ) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps the tables of ``report`` under ``out`` current."""
+    sample_schema, pane_schema, _ = schemas
+    size = pane_size(report.window, report.slide)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        name = f"{batch_id:012d}"
+        pane = (F.floor(F.col("ts") / size) * size).cast("long")
+        rows = filter_user(batch, report.user).select(*SAMPLE, pane.alias("pane"), hour_key(pane).alias("hour"))
+        write_by_hour(rows, f"{out}/samples", batch_id=name)
+        hours = {r.hour for r in rows.select("hour").distinct().collect()}
+
+        samples = _read_hours(spark, f"{out}/samples", sample_schema, hours)
+        touched = samples.where(F.col("batch_id") == name).select("hour", "pane").distinct()
+        again = samples.join(touched, ["hour", "pane"], "left_semi").drop("hour", "batch_id")
+        panes = report.panes(dedupe_samples(again))
+        write_by_hour(panes.withColumn("hour", hour_key("pane")), f"{out}/panes", batch_id=name)
+
+        windows = spread_panes(touched.select("pane"), report.window, report.slide).distinct()
+        reach = math.ceil(report.window / 3600)
+        around = {hour_of(epoch_of(h) + k * 3600) for h in hours for k in range(-reach, reach + 1)}
+        panes = _newest(_read_hours(spark, f"{out}/panes", pane_schema, around), "pane")
+        spread = spread_panes(panes, report.window, report.slide).join(windows, WINDOW_KEY, "left_semi")
+        result = report.windows(spread).withColumn("hour", hour_key(F.unix_seconds("window_start")))
+        write_by_hour(result, f"{out}/windows", batch_id=name)
+    return write
+
+
+def report_rows(spark: SparkSession, out: str, schemas: tuple[T.StructType, ...]) -> DataFrame:
+    """The current rows of all windows of a report under ``out``."""
+    return _newest(_read_hours(spark, f"{out}/windows", schemas[-1]), "window_start").select(*schemas[-1].names)

@@ -176,17 +176,44 @@ def test_stream_carry_restart_equals_batch(spark, sf001, tmp_dir):
 def test_compacted_state_log_gives_the_same_result(spark, sf001, tmp_dir, monkeypatch):
     from proclens.streaming import io
     monkeypatch.setattr(io, "COMPACT_EVERY", 2)
-    files, live = _staged(tmp_dir, os.path.join(sf001, "proc_metrics.parquet"), 5)
+    files, live = _staged(tmp_dir, os.path.join(sf001, "raw_samples.parquet"), 5)
     work = new_work_dir(spark, "compact-test")
     out, ckpt = f"{work}/out", f"{work}/checkpoint"
-    _arrive(files[:3], live)
-    jobs.live_summary(spark, sf001, source=live, out=out, checkpoint=ckpt,
-                      max_files_per_trigger=1).count()
-    _arrive(files[3:], live)
-    result = jobs.live_summary(spark, sf001, source=live, out=out, checkpoint=ckpt,
-                               max_files_per_trigger=1)
+    for part in (files[:3], files[3:]):
+        _arrive(part, live)
+        result = jobs.live_cpu_alerts(spark, sf001, source=live, out=out, checkpoint=ckpt,
+                                      max_files_per_trigger=1)
     assert any(n.startswith("snapshot=") for n in os.listdir(out.removeprefix("file:")))
-    assert_same(result, sf001, expected_sql("live_summary"))
+    assert_same(result, sf001, expected_sql("live_cpu_alerts"))
+
+
+def test_a_batch_recomputes_only_the_windows_it_touches(spark, tmp_dir):
+    """Made-up samples of two hours, then a late one with a copy of an earlier one."""
+    def arrive(name, rows):
+        table = spark.createDataFrame([("h", float(ts), 1, "p", "u", cpu, 100 + ts) for ts, cpu in rows],
+                                      "host string, ts double, pid long, name string, user_name string, "
+                                      "cpu_percent double, mem_rss long")
+        table.coalesce(1).write.parquet(f"{tmp_dir}/staged-{name}")
+        part = next(f for f in os.listdir(f"{tmp_dir}/staged-{name}") if f.endswith(".parquet"))
+        _arrive([f"{tmp_dir}/staged-{name}/{part}"], f"{tmp_dir}/live")
+
+    os.makedirs(f"{tmp_dir}/live")
+    work = new_work_dir(spark, "windows-test")
+
+    def run():
+        rows = jobs.live_summary(spark, tmp_dir, window=60, slide=30, source=f"{tmp_dir}/live",
+                                 out=f"{work}/out", checkpoint=f"{work}/checkpoint").collect()
+        return {r.window_start.timestamp(): (r.active_procs, r.total_cpu, r.total_rss) for r in rows}
+
+    arrive("first", [(ts, 1.0) for ts in range(0, 7200, 10)])
+    before = run()
+    assert len(before) == 241 and before[3570] == (1, 1.0, 100 + 3620)
+    arrive("late", [(3601, 8.0), (3600, 1.0)])
+    after = run()
+    assert {start for start in after if after[start] != before[start]} == {3570, 3600}
+    assert after[3600] == (1, 2.0, 100 + 3650)
+    written = spark.read.parquet(f"{work}/out/windows").where("batch_id = 1").count()
+    assert written == 2
 
 
 def test_a_host_far_ahead_makes_no_other_row_late(spark, sf0001, tmp_dir):
