@@ -4,7 +4,9 @@ Words are summed per source, the target of each source follows from its weight,
 and the ratio of the two is the rate at which its documents enter the mix: a
 document comes as often as the whole part of the rate says, and once more with
 a probability equal to its fraction, drawn from a hash so that reruns agree.
-Only built-in column functions are used.
+With few or very uneven documents one such draw can miss the target widely, so the
+words taken are added up for many seeds in one pass, and each source uses the seed
+that comes closest. Only built-in column functions are used.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from proclens.llm.tables import read_table, stored
 WEIGHTS = (5, 2, 1)
 #: No source, and no document, enters the mix more often than this.
 MOST_REPEATS = 3
+#: Draws that each source chooses from.
+SEEDS = 64
 
 
 def word_count(text: Column | str) -> Column:
@@ -55,41 +59,63 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> Data
     )
 
 
-def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17) -> DataFrame:
-    """Add ``size``, ``source_size``, ``target`` and ``copies`` to every row of ``docs``.
+def document_sizes(docs: DataFrame) -> DataFrame:
+    """Words of each row of ``docs``, kept so that texts are read once: ``doc_id``, ``source``, ``size``."""
+    return stored(docs.select("doc_id", "source", word_count("text").alias("size")), "document_sizes")
 
-    ``docs`` has ``doc_id``, ``text`` and ``source``. ``copies`` says how often
-    the row enters the mix. A text that is null or has no words has size 0; a
-    source without words has target 0 and its documents 0 copies. A null source
-    is a source of its own. Rows that repeat an id draw alike. Existing columns
-    of these names are replaced.
-    """
-    sized = docs.drop("source_size", "target", "copies").withColumn("size", word_count("text"))
-    sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
+
+def _draw(seed: Column) -> Column:
+    """A number in [0, 1) from the document's id."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", seed), 11) / float(1 << 53)
+
+
+def source_rates(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+    """How often the documents of each source enter the mix: ``whole`` times, and once more where the
+    draw with ``seed`` is below ``fraction``. Also has ``source_size`` and ``target``."""
+    rate = F.coalesce(F.least(F.try_divide("target", "source_size"), F.lit(float(MOST_REPEATS))), F.lit(0.0))
+    targets = source_targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")), weights)
     # Read back from a file whose size Spark knows, a short list of sources is
     # sent to the documents instead of the documents being dealt out by source.
-    targets = stored(source_targets(sources, weights), "source_targets").withColumnRenamed("source", "target_source")
-    rate = F.coalesce(F.least(F.try_divide("target", "source_size"), F.lit(float(MOST_REPEATS))), F.lit(0.0))
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / float(1 << 53)
-    return (
-        sized.join(targets, F.col("source").eqNullSafe(F.col("target_source")), "left")
-        .withColumn("copies", F.floor(rate) + (draw < rate - F.floor(rate)).cast("long"))
-        .drop("target_source")
+    rates = stored(targets.withColumn("whole", F.floor(rate)).withColumn("fraction", rate - F.col("whole")), "source_rates")
+    same = F.col("sizes.source").eqNullSafe(F.col("rates.source"))
+    drawn = sizes.alias("sizes").join(rates.alias("rates"), same).groupBy("rates.source").agg(
+        *(F.sum(F.when(_draw(F.lit(k)) < F.col("fraction"), F.col("size")).otherwise(0)).alias(f"drawn_{k}") for k in range(SEEDS))
     )
+    wanted = F.col("target") - F.col("whole") * F.col("source_size")
+    closest = F.array_min(F.array(*(F.struct(F.abs(F.col(f"drawn_{k}") - wanted), F.lit(k).alias("seed")) for k in range(SEEDS))))
+    best = rates.alias("rates").join(drawn.alias("drawn"), F.col("rates.source").eqNullSafe(F.col("drawn.source")))
+    return stored(best.select("rates.*", closest["seed"].alias("seed")), "source_rates")
 
 
-def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, seed: int = 17) -> DataFrame:
-    """The mix itself: every row of ``docs`` as often as its rate asks for, with its own columns."""
-    return (
-        mixing_plan(docs, weights, seed)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.when(F.col("copies") > 0, F.col("copies")))))
-        .select(*docs.columns)
+def _copies() -> Column:
+    return F.col("whole") + (_draw(F.col("seed")) < F.col("fraction")).cast("long")
+
+
+def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+    """How often each row of ``docs`` enters the mix: ``doc_id``, ``source``, ``size``, ``source_size``,
+    ``target`` (its source's) and ``copies``.
+
+    ``docs`` has ``doc_id``, ``text`` and ``source``. A text that is null or has no
+    words has size 0; a source without words has target 0 and its documents 0 copies.
+    A null source is a source of its own. Rows that repeat an id draw alike.
+    """
+    sizes = document_sizes(docs)
+    rates = source_rates(sizes, weights).withColumnRenamed("source", "of_source")
+    return sizes.join(rates, F.col("source").eqNullSafe(F.col("of_source"))).select(
+        *sizes.columns, "source_size", "target", _copies().alias("copies")
     )
 
 
+def mixed(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
+    """The mix itself: every row of ``docs`` as often as its rate asks for, with its own columns, whatever their names."""
+    rates = source_rates(document_sizes(docs), weights).withColumnRenamed("source", "of_source")
+    whole = docs.select("doc_id", "source", F.struct(*docs.columns).alias("doc"))
+    copies = whole.join(rates, F.col("source").eqNullSafe(F.col("of_source"))).withColumn("copies", _copies()).where("copies > 0")
+    return copies.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document the mix of all documents takes, repeats counted."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
-    return mixing_plan(docs).select(
+    return mixing_plan(read_table(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken")
     )

@@ -123,13 +123,28 @@ def test_mix_repeats_and_meets_targets(spark, documents):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     plan = mixing_plan(docs)
     for r in plan.groupBy("source").agg(F.first("target").alias("t"), F.sum(F.col("copies") * F.col("size")).alias("n")).collect():
-        assert r.n == pytest.approx(r.t, rel=0.1)
+        assert r.n == pytest.approx(r.t, rel=0.01)
     assert plan.agg(F.max("copies")).first()[0] <= 3
     assert mixed(docs).count() == plan.agg(F.sum("copies")).first()[0]
     assert mixing_plan(documents).count() == documents.count() and mixed(documents).columns == documents.columns
     assert mixed(documents.limit(0)).count() == 0
 
 
+def test_few_uneven_documents_come_near_their_target(spark):
+    draw = random.Random(5)
+    rows = [(k, "w " * int(draw.paretovariate(1.2) * 20), f"s{k % 5}") for k in range(250)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sums = mixing_plan(docs).groupBy("source").agg(F.first("target").alias("t"), F.sum(F.col("copies") * F.col("size")).alias("n"))
+    for r in sums.collect():
+        assert r.n == pytest.approx(r.t, rel=0.05)
+
+
+def test_columns_of_any_name_stay_as_they_are(spark, documents):
+    names = ["size", "target", "copies", "seed", "whole", "of_source", "doc", "col"]
+    docs = documents.withColumns({name: F.lit(name) for name in names})
+    assert mixed(docs).select(*names).distinct().collect() == [tuple(names)]
+
+
 def _prose(draw, language):
     syllables = {"xx": ["ka", "ro", "mi", "tu"], "yy": ["sch", "en", "pf", "ung"]}[language]
     return " ".join("".join(draw.choices(syllables, k=draw.randint(1, 4))) for _ in range(40))
