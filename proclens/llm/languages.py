@@ -212,8 +212,9 @@ def in_known_languages(docs: DataFrame) -> DataFrame:
     trees = learn_languages(docs)
     if trees is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = identify_languages(docs, trees)
-    return judged.where(F.col("lang_pred") != UNDETERMINED).select(docs.columns)
+    aside = {name: f"{name} of the documents" for name in ("lang_pred", "score", "bits_per_byte")}
+    judged = identify_languages(docs.withColumnsRenamed(aside), trees).where(F.col("lang_pred") != UNDETERMINED)
+    return judged.drop(*aside).withColumnsRenamed({kept: name for name, kept in aside.items()}).select(docs.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

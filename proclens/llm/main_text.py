@@ -1,11 +1,15 @@
 """Main text of web pages by minimum cut.
 
-A page is cut into blocks of text. What is known of a block (its surroundings
-in the page, its length, how much of it is links) makes it cheap or dear to
-call it content or boilerplate; these costs are the capacities of its edges to
-two terminals. Blocks that follow each other or share a parent element are tied
-by further edges, since content rarely alternates with boilerplate. The minimum
-cut, found by maximum flow, is the labelling of least total cost.
+A page is cut into blocks of text. What is known of a block (its length, how much of
+it is links, its element, the names around it) makes it cheap or dear to call it
+content or boilerplate; these costs are the capacities of its edges to two terminals.
+Blocks that follow each other or share a parent element are tied by further edges,
+since content rarely alternates with boilerplate. The minimum cut, found by maximum
+flow, is the labelling of least total cost.
+
+Names of elements and classes are hints, not rules. Sites call the frame around a whole
+page ``no-sidebar`` or put it into a form, so an element that holds most of a page's text
+says nothing by a boilerplate name, and one with hints of both kinds says nothing either.
 """
 
 from __future__ import annotations
@@ -51,58 +55,72 @@ BOILERPLATE_NAMES = frozenset(
 CONTENT_NAMES = frozenset("article content entry main post story".split())
 COMMENT_NAMES = frozenset("comment comments disqus replies respond".split())
 
-#: Cost of labelling a block against its surroundings; no sum of ties reaches it.
-SURROUNDINGS = 12
+#: What names around a block add to its leaning towards content, by their hint.
+CONTENT, BOILERPLATE, COMMENTS = 5, -10, -16
+HINTS = {None: 0, "content": CONTENT, "boilerplate": BOILERPLATE, "comments": COMMENTS}
+#: Share of a page's text, and paragraphs, beyond which an element is the page's frame, whatever
+#: its name. Comments may well be longer than what they are about.
+FRAME, FRAME_OF_COMMENTS, FRAME_PARAGRAPHS = 0.5, 0.8, 3
 #: Elements that usually hold prose.
 PROSE_ELEMENTS = frozenset("p h1 h2 h3 h4 h5 h6 pre figcaption".split())
 #: Strength of the tie between neighbours, and between blocks of one parent.
 FOLLOWS, SHARES_PARENT = 1, 2
 
 
+@dataclass(slots=True)
+class Element:
+    """An element that holds blocks, the number of the one around it, and the characters outside links
+    and paragraphs right within it."""
+
+    outer: int
+    hints: frozenset[str]
+    free: int = 0
+    paragraphs: int = 0
+
+
 @dataclass(slots=True)
 class Block:
-    """A run of text between block-level tags; ``place`` is 1 inside content, -1 inside boilerplate, else 0.
+    """A run of text between block-level tags and the number of its element.
 
     ``prose`` tells text in a paragraph or heading, or outside all elements; ``linked`` counts its characters in links.
     """
 
     text: str
-    place: int
-    parent: int
+    element: int
     linked: int
     prose: bool
 
     def leaning(self) -> int:
-        """Cost of calling the block boilerplate, less that of calling it content."""
-        mostly_links = 2 * self.linked > len(self.text)
-        own = -4 if mostly_links else min(5, len(self.text) // 25) + (1 if self.prose else -1)
-        return self.place * SURROUNDINGS + own
+        """Cost of calling the block boilerplate, less that of calling it content, by its text alone."""
+        if 2 * self.linked > len(self.text):
+            return -4
+        return min(8, len(self.text) // 25) + (1 if self.prose else -1)
 
 
-def _place(tag: str, attributes: str, outer: int, in_comments: bool) -> tuple[int, bool]:
-    """Where an element's text stands, given what surrounds the element."""
+def _hints(tag: str, attributes: str) -> frozenset[str]:
+    """What an element's own tag and names say about its text."""
     names: set[str] = set()
     if attributes and tag not in ("html", "body"):
         for m in _NAMES.finditer(attributes):
             names.update(_WORDS.findall((m[1] or m[2] or m[3] or "").lower()))
-    if in_comments or names & COMMENT_NAMES:
-        return -1, True
-    if tag in BOILERPLATE_ELEMENTS or names & BOILERPLATE_NAMES or (tag == "header" and outer < 1):
-        return -1, False
-    if tag in CONTENT_ELEMENTS or names & CONTENT_NAMES:
-        return 1, False
-    return outer, False
+    found = {
+        "comments": names & COMMENT_NAMES,
+        "boilerplate": tag in BOILERPLATE_ELEMENTS or names & BOILERPLATE_NAMES,
+        "content": tag in CONTENT_ELEMENTS or names & CONTENT_NAMES,
+        "header": tag == "header",
+    }
+    return frozenset(hint for hint, true in found.items() if true)
 
 
-def page_blocks(page: str) -> list[Block]:
-    """Blocks of text in page order, without scripts, styles and other hidden parts."""
+def page_blocks(page: str) -> tuple[list[Block], list[Element]]:
+    """Blocks of text in page order, without scripts, styles and other hidden parts, and their elements."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, int, bool]] = [("", 0, 0, False)]
+    elements = [Element(0, frozenset())]
+    stack = [("", 0)]
     opened: Counter[str] = Counter()
     parts: list[str] = []
-    count = linked = at = 0
+    linked = at = leaf = 0
     in_link = False
-    leaf: tuple[int, bool] | None = None
     leaf_tag = ""
 
     def end_block() -> None:
@@ -110,12 +128,15 @@ def page_blocks(page: str) -> list[Block]:
         if parts:
             raw = "".join(parts)
             if text := " ".join((html.unescape(raw) if "&" in raw else raw).split()):
-                place = leaf[0] if leaf else stack[-1][2]
-                prose = leaf_tag in PROSE_ELEMENTS or len(stack) == 1
-                blocks.append(Block(text, place, stack[-1][1], linked, prose))
+                element = leaf or stack[-1][1]
+                blocks.append(Block(text, element, linked, leaf_tag in PROSE_ELEMENTS or len(stack) == 1))
+                elements[element].paragraphs += leaf_tag == "p"
+                elements[element].free += max(0, len(text) - linked)
             parts.clear()
         linked = 0
 
+    # A tag left open at the end of a page is closed there, so that no search for its end runs in vain.
+    page += ">"
     for m in _MARKUP.finditer(page):
         if m.start() > at:
             parts.append(page[at : m.start()])
@@ -130,24 +151,50 @@ def page_blocks(page: str) -> list[Block]:
             parts.append(" ")
         elif tag in LEAVES:
             end_block()
-            leaf = _place(tag, m[4], *stack[-1][2:]) if m[4] and not closes else None
-            leaf_tag = "" if closes else tag
+            leaf, leaf_tag = 0, "" if closes else tag
+            if m[4] and not closes and (hints := _hints(tag, m[4])):
+                leaf = len(elements)
+                elements.append(Element(stack[-1][1], hints))
         elif tag in CONTAINERS:
             end_block()
-            leaf, leaf_tag, in_link = None, "", False
+            leaf, leaf_tag, in_link = 0, "", False
             if not closes:
-                count += 1
                 opened[tag] += 1
-                stack.append((tag, count, *_place(tag, m[4], *stack[-1][2:])))
+                elements.append(Element(stack[-1][1], _hints(tag, m[4])))
+                stack.append((tag, len(elements) - 1))
             elif opened[tag]:
                 while True:
                     inner = stack.pop()[0]
                     opened[inner] -= 1
                     if inner == tag:
                         break
-    parts.append(page[at:])
+    parts.append(page[at:-1])
     end_block()
-    return blocks
+    return blocks, elements
+
+
+def surroundings(elements: list[Element]) -> list[int]:
+    """What its element and those around it add to a block's leaning. The innermost hint counts,
+    but nothing within reader comments is content."""
+    free, paragraphs = [e.free for e in elements], [e.paragraphs for e in elements]
+    for k in range(len(elements) - 1, 0, -1):
+        free[elements[k].outer] += free[k]
+        paragraphs[elements[k].outer] += paragraphs[k]
+    says: list[str | None] = [None]
+    for k, element in enumerate(elements[1:], 1):
+        outer, hints = says[element.outer], set(element.hints)
+        if paragraphs[k] > FRAME_PARAGRAPHS:
+            hints -= {"boilerplate", "header"} if free[k] > FRAME * free[0] else set()
+            hints -= {"comments"} if free[k] > FRAME_OF_COMMENTS * free[0] else set()
+        if "header" in hints and outer != "content":
+            hints.add("boilerplate")
+        if outer == "comments" or "comments" in hints:
+            says.append("comments")
+        elif ("boilerplate" in hints) != ("content" in hints):
+            says.append("boilerplate" if "boilerplate" in hints else "content")
+        else:
+            says.append(outer)
+    return [HINTS[hint] for hint in says]
 
 
 def content_side(leanings: list[int], ties: list[tuple[int, int, int]]) -> list[bool]:
@@ -199,14 +246,15 @@ def content_side(leanings: list[int], ties: list[tuple[int, int, int]]) -> list[
 
 def main_text(page: str) -> str:
     """Text of the blocks labelled as content, joined by one space."""
-    blocks = page_blocks(page)
+    blocks, elements = page_blocks(page)
+    around = surroundings(elements)
     ties = [(k - 1, k, FOLLOWS) for k in range(1, len(blocks))]
     last: dict[int, int] = {}
     for k, block in enumerate(blocks):
-        if block.parent in last:
-            ties.append((last[block.parent], k, SHARES_PARENT))
-        last[block.parent] = k
-    content = content_side([b.leaning() for b in blocks], ties)
+        if block.element in last:
+            ties.append((last[block.element], k, SHARES_PARENT))
+        last[block.element] = k
+    content = content_side([b.leaning() + around[b.element] for b in blocks], ties)
     return " ".join(b.text for b, keep in zip(blocks, content, strict=True) if keep)
 
 

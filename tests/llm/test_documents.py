@@ -132,7 +132,7 @@ def test_mix_repeats_and_meets_targets(spark, documents):
 
 def test_few_uneven_documents_come_near_their_target(spark):
     draw = random.Random(5)
-    rows = [(k, "w " * int(draw.paretovariate(1.2) * 20), f"s{k % 5}") for k in range(250)]
+    rows = [(k, "w " * int(draw.lognormvariate(4, 1)), f"s{k % 5}") for k in range(250)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     sums = mixing_plan(docs).groupBy("source").agg(F.first("target").alias("t"), F.sum(F.col("copies") * F.col("size")).alias("n"))
     for r in sums.collect():
@@ -161,6 +161,8 @@ def test_languages_of_documents_never_learned_from(spark, documents):
     assert in_known_languages(docs).count() == 400
     assert {r.lang_pred for r in identify_languages(documents, None).collect()} == {"und"}
     assert in_known_languages(documents.limit(0)).count() == 0
+    clashing = docs.withColumns({"score": F.lit("own"), "lang_pred": F.lit(3)})
+    assert in_known_languages(clashing).select("score", "lang_pred").distinct().collect() == [("own", 3)]
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert in_known_languages(unlabelled).count() == 400
 
@@ -201,3 +203,31 @@ def test_main_text_of_pages():
     assert main_text(page) == "Head&line One twothree four Is. Last one"
     assert main_text("") == main_text("<nav>Home</nav>") == ""
     assert main_text("only text, a < b") == "only text, a < b"
+
+
+#: A made-up article with some short lines, and what may stand around it.
+ARTICLE = [f"It is sentence {k} of an article about rivers and their banks." * (1 + k % 3) for k in range(6)] + ["Yes.", "One", "Two", "And so it ends, with a few more words."]
+AROUND = """<nav><a href=/>Home</a> <a href=/n>News</a></nav>{}<div class="sidebar"><p>Our offers of the week, do not miss them.</p></div>
+  <div class="comments"><p>I liked it very much, and so did all of my friends in town.</p><p>Me too.</p></div><footer>Copyright of the site</footer>"""
+
+
+@pytest.mark.parametrize(
+    "frame",
+    ['<main class="content has-sidebar">{}</main>', '<article class="post tag-ads">{}</article>', '<div class="no-sidebar">{}</div>',
+     '<form id="aspnetForm">{}</form>', '<div class="x7">{}</div>', "{}"],
+)
+def test_names_of_frames_hide_no_article(frame, monkeypatch):
+    tags = ["p"] * 6 + ["p", "li", "li", "p"]
+    article = "".join(f"<{t}>{text}</{t}>" for t, text in zip(tags, ARTICLE, strict=True))
+    for page in (AROUND.format(frame.format(article)), frame.format(AROUND.format(article))):
+        assert main_text(page) == " ".join(ARTICLE)
+    if "x7" in frame:  # short lines stay for the sake of their neighbours
+        monkeypatch.setattr("proclens.llm.main_text.SHARES_PARENT", 0)
+        monkeypatch.setattr("proclens.llm.main_text.FOLLOWS", 0)
+        assert main_text(page) != " ".join(ARTICLE)
+
+
+def test_broken_and_long_pages():
+    assert main_text("text <a " * 50_000) == "text"
+    assert main_text("<p>" + "word " * 200_000) == ("word " * 200_000).strip()
+    assert main_text("a > b and b <c") == "a > b and b"
