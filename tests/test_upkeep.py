@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from proclens.plans import storage
 from proclens.plans.sql import expected_sql
+from proclens.schema import METRICS_SCHEMA, read_schema
 from proclens.session import new_work_dir
 from proclens.sources import upkeep
 from proclens.sources.writer import partition_values
@@ -97,3 +99,11 @@ def test_a_reader_that_began_before_a_merge_can_finish(spark):
     upkeep.flush(samples(spark, 8, 1), out, 1)
     upkeep.tidy(spark, out, None)
     assert not any(p.startswith("f") and int(p[1:]) == 0 for p in partition_values(spark, f"{out}/samples", "part"))
+
+
+def test_storage_jobs_without_rows(spark, tmp_dir):
+    schemas = {"proc_metrics": read_schema(METRICS_SCHEMA), "legacy_metrics": read_schema(METRICS_SCHEMA)}
+    for name, schema in schemas.items():
+        spark.createDataFrame([], schema).write.parquet(f"{tmp_dir}/{name}.parquet")
+    for job in (storage.write_metrics_by_hour, storage.expire_metrics, storage.validate_metrics, store_upkeep):
+        assert job(spark, tmp_dir).collect() == []
