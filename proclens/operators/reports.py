@@ -97,6 +97,22 @@ def group_stats(scoped: DataFrame, by=()) -> DataFrame:
     return _group_figures(rolled, keys, F.count(F.lit(1)))
 
 
+def summary_of_figures(figures: DataFrame) -> DataFrame:
+    """:func:`summary` from the hourly figures of :mod:`proclens.operators.rollups`."""
+    return (figures.groupBy(*PROCESS)
+            .agg(F.try_divide(F.sum("cpu_sum"), F.sum("cpu_n")).alias("avg_cpu"), F.max("peak_rss").alias("peak_rss"))
+            .agg(*_summary_aggs()))
+
+
+def top_cpu_of_figures(figures: DataFrame, limit: int = 10) -> DataFrame:
+    """:func:`top_cpu` from the hourly figures of :mod:`proclens.operators.rollups`."""
+    keys = ["name", "user_name"]
+    rolled = figures.groupBy(*keys, *PROCESS).agg(
+        F.sum("cpu_sum").alias("cpu_sum"), F.sum("cpu_n").alias("cpu_n"), F.max("peak_rss").alias("peak_rss"))
+    stats = _group_figures(rolled, keys, F.count(F.lit(1)))
+    return _ranked(stats, _leaderboard_order("avg_cpu"), limit)
+
+
 def approx_group_stats(scoped: DataFrame, rsd: float = 0.01) -> DataFrame:
     """As :func:`group_stats`, with the instance count from a HyperLogLog
     sketch (relative standard deviation ``rsd``) instead of a distinct count."""

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from proclens.functions.children import children_json, parse_children
+from proclens.operators import reports
 from proclens.operators.quality import validate
+from proclens.operators.rollups import long_window, roll_up
 from proclens.operators.scope import DEFAULT_AS_OF, kept_since, retention_cutoff
 from proclens.plans import tables
 from proclens.schema import METRICS_SCHEMA, SAMPLE_COLUMNS
@@ -18,6 +20,8 @@ from proclens.sources.writer import expire, partition_values, write_by_hour
 #: Default retention in days; 0 keeps everything.
 DEFAULT_RETENTION_DAYS = 7
 
+WEEK = 604800
+
 STORED_COLUMNS = [*SAMPLE_COLUMNS, "hour", "batch_id"]
 
 
@@ -85,3 +89,30 @@ def validate_metrics(spark: SparkSession, data_dir: str, out: str | None = None)
         .write.mode("overwrite").partitionBy("quarantined").parquet(out))
     reasons = spark.read.schema("host string, ts double, pid long, src_file string, reason string").parquet(out)
     return reasons.drop("quarantined")
+
+
+def _rolled_up(spark: SparkSession, data_dir: str, out: str | None) -> tuple[str, str]:
+    """A store by hour and its hourly rollups under ``out``; both are made only where they are missing."""
+    out = out or new_work_dir(spark, "rollups")
+    store, rollups = f"{out}/samples", f"{out}/rollups"
+    if not partition_values(spark, store, "hour"):
+        write_store_by_hour(spark, data_dir, store)
+    roll_up(spark, store, rollups)
+    return store, rollups
+
+
+def week_summary(spark: SparkSession, data_dir: str, as_of: float = DEFAULT_AS_OF, window: float = WEEK,
+                 user: str | None = None, out: str | None = None) -> DataFrame:
+    """The dashboard headline over a long window, from hourly rollups.
+
+    ``out`` keeps the store and its rollups, so that later calls read only the
+    rollups and the samples of the window's first hour."""
+    figures = long_window(spark, *_rolled_up(spark, data_dir, out), as_of, window, user)
+    return reports.summary_of_figures(figures)
+
+
+def week_top_cpu(spark: SparkSession, data_dir: str, as_of: float = DEFAULT_AS_OF, window: float = WEEK,
+                 user: str | None = None, limit: int = 10, out: str | None = None) -> DataFrame:
+    """The CPU leaderboard over a long window, from hourly rollups; ``out`` as in :func:`week_summary`."""
+    figures = long_window(spark, *_rolled_up(spark, data_dir, out), as_of, window, user)
+    return reports.top_cpu_of_figures(figures, limit)
