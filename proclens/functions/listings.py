@@ -11,6 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LINE_BREAK = r"\r?\n"
+#: Eight fields, parted by spaces, and the rest of the line.
+_NINTH_FIELD = r"(?s)^ *(?:[^ ]+ +){8}([^ ].*)$"
 
 
 def _col(c) -> Column:
@@ -36,3 +38,11 @@ def fd_count(text) -> Column:
     lines = F.split(_col(text), _LINE_BREAK)
     n = F.size(F.filter(lines, lambda ln: ln != ""))
     return F.when(n > 0, (n - 1).cast("long"))
+
+
+def open_file_names(text) -> Column:
+    """One entry per open file of an open-file listing: its ``NAME``, the ninth field, which
+    runs to the end of the line. Lines with fewer fields are left out; null for a null text."""
+    lines = F.filter(F.split(_col(text), _LINE_BREAK), lambda ln: ln != "")
+    files = F.filter(lines, lambda ln, i: (i > 0) & ln.rlike(_NINTH_FIELD))
+    return F.transform(files, lambda ln: F.regexp_extract(ln, _NINTH_FIELD, 1))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from proclens.functions.columns import epoch_to_timestamp, hour_key, round_half_up
+from proclens.functions.listings import open_file_names
 from proclens.operators.scope import SYSTEM_USERS, filter_user
 from proclens.session import checkpoint_root
 
@@ -329,3 +330,26 @@ def hourly_usage(samples: DataFrame) -> DataFrame:
         F.coalesce(F.sum("avg_cpu"), F.lit(0.0)).alias("total_cpu"),
         F.sum("peak_rss").cast("long").alias("total_rss"),
         F.sum("n").cast("long").alias("samples"))
+
+
+def open_files(listings: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per host and file: how many processes held it open, when, and which one held the
+    most handles at one time (ties: the earliest, then the smallest pid).
+
+    Listings are taken apart before anything is shuffled; repeated ones count once.
+    """
+    handles = listings.select("host", "ts", "pid", F.posexplode(open_file_names("fds_output")).alias("line", "file"))
+    held = handles.groupBy("host", "file", "pid", "ts").agg(F.count_distinct("line").alias("handles"))
+    most = F.min(F.struct(-F.col("handles"), "ts", "pid"))
+    files = held.groupBy("host", "file", "pid").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.max("handles").alias("peak_handles"),
+        most.alias("most"))
+    files = files.groupBy("host", "file").agg(
+        F.count("*").alias("procs"), F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+        F.max("peak_handles").alias("peak_handles"), F.min("most").alias("most")).select(
+        "*", F.col("most.ts").alias("peak_ts"), F.col("most.pid").alias("peak_pid")).drop("most")
+    names = raw.select("host", F.col("ts").alias("peak_ts"), F.col("pid").alias("peak_pid"),
+                       F.col("name").alias("peak_name"))
+    # Repeated readings repeat a file's row; there are far fewer of these than readings.
+    return files.join(names, ["host", "peak_ts", "peak_pid"], "left").distinct().select(
+        "host", "file", "procs", "first_ts", "last_ts", "peak_handles", "peak_ts", "peak_pid", "peak_name")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from proclens.functions.children import parse_children
 from proclens.functions.columns import hour_key
-from proclens.operators import applications, history, reports
+from proclens.operators import applications, fleet, history, reports
 from proclens.operators.formatting import format_report as labels
 from proclens.operators.scope import (DEFAULT_AS_OF, DEFAULT_WINDOW, filter_user,
                                       scope, trailing_window)
@@ -251,6 +251,21 @@ def application_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return applications.application_usage(store(spark, data_dir))
 
 
+def host_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host, the CPU and memory it needs at one moment, usually and at its peak."""
+    return fleet.host_sizing(store(spark, data_dir))
+
+
+def program_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per program and host, how far its CPU and memory lie from those on other hosts."""
+    return fleet.program_outliers(store(spark, data_dir))
+
+
+def launches_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which programs start which others, how often and on how many hosts."""
+    return fleet.launches_by_parent(store(spark, data_dir))
+
+
 def usage_history(spark: SparkSession, data_dir: str, bucket: int = 60,
                   out: str | None = None) -> DataFrame:
     """Add the stored samples to the per-minute history ``out`` (by default a new

@@ -20,7 +20,7 @@ from proclens.functions.children import parse_children
 from proclens.functions.columns import hour_key
 from proclens.functions.listings import cwd_from_listing, fd_count
 from proclens.operators import enrich as E
-from proclens.operators import load, runs, tree
+from proclens.operators import fleet, load, profile, reports, runs, tree
 from proclens.operators.scope import hour_of
 from proclens.plans import tables
 from proclens.schema import INGESTED_COLUMNS
@@ -227,6 +227,26 @@ def cpu_time_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.cpu_time_by_user(tables.raw_samples(spark, data_dir), tables.users(spark, data_dir))
 
 
+def collector_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each host went unwatched, and whether it was restarted meanwhile."""
+    return fleet.collector_outages(tables.raw_samples(spark, data_dir))
+
+
+def cpu_flame_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPU time per chain of parent processes, own and with everything below it."""
+    return profile.cpu_flame_graph(tables.raw_samples(spark, data_dir))
+
+
+def cpu_time_by_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPU time spent in each directory, subdirectories included."""
+    return profile.cpu_time_by_directory(tables.raw_samples(spark, data_dir), _probe_sources(spark, data_dir))
+
+
+def open_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which files are held open on each host, and by which process most."""
+    return reports.open_files(tables.listings(spark, data_dir), tables.raw_samples(spark, data_dir))
+
+
 def tick_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tick: processes sampled and whether probes were taken."""
     return E.tick_stats(tables.raw_samples(spark, data_dir).select("host", "ts", "pid"),
