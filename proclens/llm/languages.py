@@ -27,8 +27,6 @@ from proclens.llm.tables import hashed_share, read_table, sliced, with_fields
 UNDETERMINED = "und"
 #: About this many labelled documents of each language are learned from, chosen by hash.
 SAMPLE = 1500
-#: Distinct bytes that contexts tell apart; rarer ones count as one symbol.
-SYMBOLS = 128
 #: A context of three bytes becomes a node of the trees if some language has it this often.
 LEAST_SEEN = 24
 #: Symbols scored in one round of vectorised work; a longer text forms its own round.
@@ -39,13 +37,15 @@ ROUND = 1 << 20
 class ContextTrees:
     """Frozen statistics of all languages.
 
-    ``symbol`` maps bytes to symbols (0: rare), ``node`` maps three preceding
-    symbols to their deepest context, and ``bits`` holds the cost of every
-    symbol in every context, one column for each language.
+    ``symbol`` maps bytes to symbols (0: never seen). ``pair`` maps the two preceding
+    symbols to a row of ``node``, whose columns are the symbol before those; there
+    stands the deepest known context. ``bits`` holds the cost of every symbol in
+    every context, one column for each language. Only contexts that occur take room.
     """
 
     languages: list[str]
     symbol: np.ndarray
+    pair: np.ndarray
     node: np.ndarray
     bits: np.ndarray
 
@@ -88,10 +88,10 @@ def learn(texts: dict[str, pa.Array]) -> ContextTrees:
     languages = sorted(texts)
     folded = {k: _folded(texts[k]) for k in languages}
     seen = sum((np.bincount(data, minlength=256) for data, _ in folded.values()), np.zeros(256, np.int64))
-    common = [b for b in np.argsort(-seen, kind="stable")[: SYMBOLS - 1] if seen[b]]
+    known = np.flatnonzero(seen)
     symbol = np.zeros(256, np.int64)
-    symbol[common] = np.arange(1, len(common) + 1)
-    width = len(common) + 1
+    symbol[known] = np.arange(1, len(known) + 1)
+    width = len(known) + 1
 
     grams = {}
     for k in languages:
@@ -103,25 +103,33 @@ def learn(texts: dict[str, pa.Array]) -> ContextTrees:
         at = np.flatnonzero(own)
         context = (padded[at - 3] * width + padded[at - 2]) * width + padded[at - 1]
         grams[k] = np.unique(context * width + padded[at], return_counts=True)
-    often = [np.bincount(g // width, n, width**3) >= LEAST_SEEN for g, n in grams.values()]
-    deep = np.flatnonzero(np.logical_or.reduce(often))
-    node = np.tile(np.arange(width**2), width)
-    node[deep] = width**2 + np.arange(len(deep))
-
-    bits = np.empty(((width**2 + len(deep)) * width, len(languages)), np.float32)
+    # Contexts of one symbol come first, then those of two that occur, then the frequent ones of three.
+    threes = np.unique(np.concatenate([g // width for g, _ in grams.values()]))
+    often = [np.bincount(np.searchsorted(threes, g // width), n, len(threes)) >= LEAST_SEEN for g, n in grams.values()]
+    deep, pairs = threes[np.logical_or.reduce(often)], np.unique(threes % width**2)
+    pair = np.arange(width**2) % width
+    pair[pairs] = width + np.arange(len(pairs))
+    shallow = width + len(pairs)
+    node = np.repeat(np.arange(shallow), width).reshape(shallow, width)
+    node[pair[deep % width**2], deep // width**2] = shallow + np.arange(len(deep))
+
+    bits = np.empty(((shallow + len(deep)) * width, len(languages)), np.float32)
     for column, k in enumerate(languages):
         gram, n = grams[k]
-        three = np.zeros((len(deep), width))
-        place = node[gram // width] - width**2
-        np.add.at(three, (place[place >= 0], gram[place >= 0] % width), n[place >= 0])
-        two = np.bincount(gram % width**3, n, width**3).reshape(-1, width)
-        one = two.reshape(width, width, width).sum(axis=0)
+        context, last = gram // width, gram % width
+
+        def counts(place: np.ndarray, contexts: int, last: np.ndarray = last, n: np.ndarray = n) -> np.ndarray:
+            there = place >= 0
+            return np.bincount(place[there] * width + last[there], n[there], contexts * width).reshape(-1, width)
+
+        row = pair[context % width**2]
+        one = counts(context % width, width)
         none = _predict(one.sum(axis=0)[None], np.full((1, width), 1 / width))
         by_one = _predict(one, none)
-        by_two = _predict(two, np.tile(by_one, (width, 1)))
-        by_three = _predict(three, by_two[deep % width**2])
-        bits[:, column] = -np.log2(np.maximum(np.concatenate([by_two, by_three]), 1e-9)).ravel()
-    return ContextTrees(languages, symbol, node.astype(np.int32), bits)
+        by_two = _predict(counts(row - width, len(pairs)), by_one[pairs % width])
+        by_three = _predict(counts(node[row, context // width**2] - shallow, len(deep)), by_two[pair[deep % width**2] - width])
+        bits[:, column] = -np.log2(np.maximum(np.concatenate([by_one, by_two, by_three]), 1e-9)).ravel()
+    return ContextTrees(languages, symbol, pair.astype(np.int32), node.astype(np.int32).ravel(), bits)
 
 
 def code_lengths(trees: ContextTrees, texts: pa.Array) -> np.ndarray:
@@ -133,8 +141,8 @@ def code_lengths(trees: ContextTrees, texts: pa.Array) -> np.ndarray:
         end = min(len(texts), max(at + 1, int(np.searchsorted(offsets, offsets[at] + ROUND, "right")) - 1))
         part = offsets[at : end + 1]
         padded, begins = _padded(trees.symbol[data[part[0] : part[-1]]], part)
-        context = (padded[:-3] * width + padded[1:-2]) * width + padded[2:-1]
-        bits = trees.bits[trees.node[context] * width + padded[3:]]
+        row = trees.pair[padded[1:-2] * width + padded[2:-1]].astype(np.int64)
+        bits = trees.bits[trees.node[row * width + padded[:-3]].astype(np.int64) * width + padded[3:]]
         total = np.zeros((len(bits) + 1, bits.shape[1]))
         np.cumsum(bits, axis=0, dtype=np.float64, out=total[1:])
         out[at:end] = total[begins - 3 + np.diff(part)] - total[begins - 3]
