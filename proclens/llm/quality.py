@@ -2,9 +2,14 @@
 
 One sees the content, as frequencies of hashed byte trigrams; the other sees
 metadata: source, language, length and layout. Both start from the same labelled
-documents. In each round each of them labels the unlabelled documents that it is
-surest of, for the other to learn from. At the end both are calibrated on
-labelled documents that neither learned from, and their log odds are averaged.
+documents. The unlabelled ones come in as many parts as there are rounds. In each round
+both classifiers judge a part, and each learns from those documents that the other is sure of.
+At the end both are calibrated on labelled documents that neither learned from, and
+their log odds are averaged.
+
+Both classifiers are functions of sums over documents: trigram shares for the one, means
+and products of the metadata for the other. Spark adds these up, so every document takes
+part and the driver holds a few thousand numbers, however many documents there are.
 """
 
 from __future__ import annotations
@@ -22,11 +27,11 @@ from pyspark.sql.types import DoubleType
 
 from proclens.llm.tables import hashed_share, read_table, sliced, with_fields
 
-#: About this many labelled, and as many other documents, chosen by hash, are learned from.
-LABELLED, UNLABELLED = 4_000, 4_000
-ROUNDS = 6
-#: Share of the unlabelled documents that each classifier labels in a round.
-CONFIDENT = 0.04
+#: About this many labelled documents, chosen by hash, are learned from.
+LABELLED = 4_000
+ROUNDS = 4
+#: A classifier teaches the other from this probability on.
+SURE = 0.999
 TRIGRAMS = 2_048
 #: Bytes scored in one round of vectorised work; a longer text forms its own round.
 ROUND_BYTES = 1 << 20
@@ -109,57 +114,112 @@ class QualityModel:
         return np.stack([content, seen], axis=1) * self.calibration[:, 0] + self.calibration[:, 1]
 
 
-def _content_weights(shares: np.ndarray, y: np.ndarray) -> np.ndarray:
-    """Naive Bayes: log ratio of each trigram's share among good and among bad documents."""
-    good, bad = (shares[y == k].sum(axis=0) + 1e-2 for k in (1, 0))
-    return np.log(good / good.sum()) - np.log(bad / bad.sum())
+def content_scores(weights: np.ndarray, texts: pa.Array) -> np.ndarray:
+    """Mean trigram weight of each text."""
+    out = np.zeros(len(texts))
+    for at, end, data, bounds in _rounds(texts):
+        total = np.concatenate([[0], np.cumsum(weights[_trigrams(data)])])
+        out[at:end] = (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)
+    return out
 
 
-def co_train(shares: np.ndarray, about: np.ndarray, labels: np.ndarray) -> QualityModel | None:
-    """Learn from rows labelled 1 or 0 and from unlabelled ones (-1); None unless both labels occur often enough."""
-    centre, spread = about.mean(axis=0), about.std(axis=0) + 1e-6
-    seen = (about - centre) / spread
-    aside = (np.arange(len(labels)) % 4 == 0) & (labels >= 0)
-    start = np.where(aside, -1, labels)
-    if min(np.sum(start == 1), np.sum(start == 0)) < 2 or len(np.unique(labels[aside])) < 2:
-        return None
-    known = [start.copy(), start.copy()]
-    pool = labels < 0
-    rate = np.mean(start[start >= 0])
-    each = int(CONFIDENT * pool.sum())
-    for left in range(ROUNDS, -1, -1):
-        content = _content_weights(shares[known[0] >= 0], known[0][known[0] >= 0])
-        weights = _logistic(seen[known[1] >= 0], known[1][known[1] >= 0])
-        outputs = [shares @ content, seen @ weights[:-1] + weights[-1]]
-        if not left:
-            break
-        for output, other in zip(outputs, reversed(known), strict=True):
-            free = np.flatnonzero(pool & (other < 0))
-            order = free[np.argsort(output[free], kind="stable")]
-            bad = min(len(order), round(each * (1 - rate)))
-            good = min(len(order) - bad, round(each * rate))
-            other[order[:bad]] = 0
-            other[order[len(order) - good :]] = 1
-    calibration = np.array([_logistic(o[aside, None], labels[aside], 1e-3) for o in outputs])
-    return QualityModel(content, weights, centre, spread, calibration)
+def _share_sums(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """Sum of the trigram shares of the texts labelled 0 and of those labelled 1."""
+    out = np.zeros((2, TRIGRAMS))
+    for at, end, data, bounds in _rounds(texts):
+        sizes = np.diff(bounds)
+        for k in (0, 1):
+            weight = np.repeat((labels[at:end] == k) / np.maximum(sizes, 1), sizes)
+            out[k] += np.bincount(_trigrams(data)[: len(weight)], weight, TRIGRAMS)
+    return out
+
+
+def _moments(seen: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Number, sums and sums of products of the metadata of rows labelled 0 and 1."""
+    rows = np.column_stack([seen, np.ones(len(seen))])
+    return np.stack([rows[labels == k].T @ rows[labels == k] for k in (0, 1)])
+
+
+def _fit(shares: np.ndarray, moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of both classifiers: naive Bayes on trigrams, a linear discriminant on metadata."""
+    bad, good = shares + 1e-2
+    content = np.log(good / good.sum()) - np.log(bad / bad.sum())
+    n = moments[:, -1, -1]
+    means = moments[:, -1, :-1] / n[:, None]
+    within = sum(m[:-1, :-1] - k * np.outer(mean, mean) for m, k, mean in zip(moments, n, means, strict=True)) / n.sum()
+    weights = np.linalg.solve(within + 1e-2 * np.eye(len(within)), means[1] - means[0])
+    return content, np.append(weights, -weights @ means.mean(axis=0))
+
+
+def _learn_from(docs: DataFrame, model: QualityModel) -> tuple[np.ndarray, np.ndarray]:
+    """Sums over ``docs`` for either classifier, labelled by the other one where that is sure."""
+    shared, width = docs.sparkSession.sparkContext.broadcast(model), len(model.centre) + 1
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, sure = shared.value, np.log(SURE / (1 - SURE))
+        total = np.zeros(2 * TRIGRAMS + 2 * width**2)
+        for batch in sliced(batches):
+            text, source, lang = (batch.column(batch.schema.get_field_index(c)) for c in ("text", "source", "lang"))
+            about = metadata(text, source, lang)
+            odds = model.log_odds(content_scores(model.trigrams, text), about)
+            by_content, by_metadata = np.where(odds > sure, 1, np.where(odds < -sure, 0, -1)).T
+            total[: 2 * TRIGRAMS] += _share_sums(text, by_metadata).ravel()
+            total[2 * TRIGRAMS :] += _moments((about - model.centre) / model.spread, by_content).ravel()
+        slot = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(slot, pa.int32()), pa.array(total[slot])], ["slot", "value"])
+
+    sums = docs.mapInArrow(add_up, "slot int, value double").groupBy("slot").agg(F.sum("value").alias("value")).toArrow()
+    total = np.zeros(2 * TRIGRAMS + 2 * width**2)
+    total[sums["slot"].to_numpy()] = sums["value"].to_numpy()
+    return total[: 2 * TRIGRAMS].reshape(2, -1), total[2 * TRIGRAMS :].reshape(2, width, width)
+
+
+def _labelled(docs: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Trigram shares, metadata and labels of the labelled documents; their texts stay on the executors."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            text, source, lang, label, turn = (
+                batch.column(batch.schema.get_field_index(c)) for c in ("text", "source", "lang", "quality", "turn")
+            )
+            shares, about = trigram_shares(text).astype(np.float32), metadata(text, source, lang)
+            packed = [pa.array([row.tobytes() for row in rows], pa.binary()) for rows in (shares, about)]
+            yield pa.RecordBatch.from_arrays([*packed, label, turn], ["shares", "about", "quality", "turn"])
+
+    rows = docs.mapInArrow(measure, "shares binary, about binary, quality int, turn long").toArrow().sort_by([("turn", "ascending")])
+    shares = np.frombuffer(b"".join(rows["shares"].to_pylist()), np.float32).reshape(len(rows), -1 if len(rows) else 0)
+    about = np.frombuffer(b"".join(rows["about"].to_pylist()), np.float64).reshape(len(rows), -1 if len(rows) else 0)
+    return shares, about, rows["quality"].to_numpy()
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """Co-train on a bounded sample of ``docs`` (doc_id, text, source, lang), labelled by ``labels`` (doc_id, quality)."""
-    rated = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    """Co-train on ``docs`` (doc_id, text, source, lang), some of them labelled by ``labels`` (doc_id, quality).
+
+    At most about ``LABELLED`` labelled documents and all others are learned from.
+    None unless both labels occur often enough.
+    """
+    rated = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
     chosen = rated.where(hashed_share("doc_id") * rated.count() < LABELLED)
-    total = docs.count()
-    table = (
-        docs.select("doc_id", "text", "source", "lang")
-        .join(F.broadcast(chosen), "doc_id", "left")
-        .where(F.col("text").isNotNull() & (F.col("quality").isNotNull() | (hashed_share("doc_id", "text") * total < UNLABELLED)))
-        .select("text", "source", "lang", F.coalesce("quality", F.lit(-1)).alias("quality"), F.xxhash64("text").alias("turn"))
-        .toArrow()
-        .sort_by([("turn", "ascending")])
-        .combine_chunks()
-    )
-    text, source, lang = (pa.concat_arrays(table[c].chunks) if len(table) else pa.array([], pa.string()) for c in ("text", "source", "lang"))
-    return co_train(trigram_shares(text), metadata(text, source, lang), table["quality"].to_numpy())
+    texts = docs.select("doc_id", "text", "source", "lang").where("text IS NOT NULL").withColumn("turn", F.xxhash64("text"))
+    shares, about, known = _labelled(texts.join(F.broadcast(chosen), "doc_id").drop("doc_id"))
+    aside = np.arange(len(known)) % 4 == 0
+    if min(np.sum(known[~aside] == 1), np.sum(known[~aside] == 0)) < 2 or len(np.unique(known[aside])) < 2:
+        return None
+
+    centre, spread = about.mean(axis=0), about.std(axis=0) + 1e-6
+    seen = (about - centre) / spread
+    share_sums = np.stack([shares[~aside & (known == k)].sum(axis=0, dtype=np.float64) for k in (0, 1)])
+    moments = _moments(seen[~aside], known[~aside])
+    unlabelled = texts.join(F.broadcast(chosen), "doc_id", "left_anti").drop("doc_id")
+    for turn in range(ROUNDS + 1):
+        content, weights = _fit(share_sums, moments)
+        outputs = shares[aside] @ content, seen[aside] @ weights[:-1] + weights[-1]
+        calibration = np.array([_logistic(o[:, None], known[aside], 1e-3) for o in outputs])
+        model = QualityModel(content, weights, centre, spread, calibration)
+        if turn < ROUNDS:
+            more = _learn_from(unlabelled.where(F.pmod("turn", F.lit(ROUNDS)) == turn), model)
+            share_sums, moments = share_sums + more[0], moments + more[1]
+    return model
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
@@ -178,11 +238,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
             text, source, lang = (batch.column(batch.schema.get_field_index(c)) for c in ("text", "source", "lang"))
             scores = np.full((len(batch), 3), np.nan)
             if model is not None:
-                content = np.zeros(len(batch))
-                for at, end, data, bounds in _rounds(text):
-                    total = np.concatenate([[0], np.cumsum(model.trigrams[_trigrams(data)])])
-                    content[at:end] = (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)
-                odds = model.log_odds(content, metadata(text, source, lang))
+                odds = model.log_odds(content_scores(model.trigrams, text), metadata(text, source, lang))
                 scores = 1 / (1 + np.exp(-np.clip(np.column_stack([odds, odds.mean(axis=1)]), -500, 500)))
                 scores[pc.fill_null(pc.equal(text, ""), True).to_numpy(zero_copy_only=False)] = 0
             for name, column in zip(names, scores.T, strict=True):
