@@ -50,7 +50,8 @@ def _fresh(spark: SparkSession, rollups: str, stamps: dict[str, str]) -> set[str
 
 def hourly_figures(samples: DataFrame) -> DataFrame:
     """Figures per hour, process, name and owner; repeated samples count once."""
-    rows = dedupe_samples(samples.select(*KEY, "ts", "cpu_percent", "mem_rss", "hour"))
+    rows = dedupe_samples(samples.select(*KEY, "ts", "cpu_percent", "mem_rss", "hour"),
+                          together=["hour", "host", "pid"])
     return rows.groupBy("hour", *KEY).agg(
         F.sum("cpu_percent").alias("cpu_sum"), F.count("cpu_percent").alias("cpu_n"),
         F.max("mem_rss").alias("peak_rss"))

@@ -208,7 +208,7 @@ def children_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_children(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw reading with the pids of its direct children at that tick."""
     raw = tables.raw_samples(spark, data_dir).select("host", "ts", "pid", "ppid")
-    ticks = dedupe_samples(raw.repartition("host", "ts"))
+    ticks = dedupe_samples(raw, together=["host", "ts"])
     return E.attach_children(ticks).select("host", "ts", "pid", "children")
 
 

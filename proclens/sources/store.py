@@ -7,6 +7,7 @@ are matched by name, and a column that older files lack reads as null.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from proclens.schema import (LISTINGS_SCHEMA, METRICS_SCHEMA, PROBES_SCHEMA,
 
 #: Natural key of a sample: one process at one tick of one host.
 SAMPLE_KEY = ["host", "ts", "pid"]
+_HOUR = "__hour"
 
 
 def _has_data(spark: SparkSession, path: str) -> bool:
@@ -83,21 +85,30 @@ def load_store(spark: SparkSession, *paths: str) -> DataFrame:
     return df.select(*STORE_COLUMNS, *extra)
 
 
-def dedupe_samples(df: DataFrame, key=SAMPLE_KEY, copies_are_identical: bool = True
-                   ) -> DataFrame:
+def dedupe_samples(df: DataFrame, key=SAMPLE_KEY, copies_are_identical: bool = True,
+                   together: Sequence[str] | None = None) -> DataFrame:
     """One row per ``(host, ts, pid)``.
 
     Replayed flushes write exact copies: rows equal on the key are equal in
     every column. Under that promise a plain ``distinct`` over the projected
     columns is the same thing and runs as a hash aggregation, whereas keeping
-    one row per key with arbitrary other columns needs a sort-based one. The
-    shuffle hashes on all columns, ``ts`` included, so one busy process or
-    host cannot concentrate in a single task. ``copies_are_identical=False``
-    keeps the first row of each key whatever the other columns hold.
+    one row per key with arbitrary other columns needs a sort-based one.
+    ``copies_are_identical=False`` keeps the first row of each key whatever the
+    other columns hold.
+
+    Copies are rare, so rows are shuffled before any are compared: a task that
+    reads a large file need not hold all its rows. The hours of each process
+    stay together, which keeps the shuffle small, as a process's rows are much
+    alike, and no busy process or host can concentrate in a single task.
+    ``together`` names other columns whose equal rows stay together, for callers
+    that group by them next.
     """
-    if copies_are_identical:
-        return df.distinct()
-    return df.dropDuplicates(list(key))
+    if not copies_are_identical:
+        return df.dropDuplicates(list(key))
+    if together:
+        return df.repartition(*together).distinct()
+    hours = df.withColumn(_HOUR, F.floor(F.col("ts") / 3600))
+    return hours.repartition("host", "pid", _HOUR).distinct().drop(_HOUR)
 
 
 def read_raw_samples(spark: SparkSession, path: str) -> DataFrame:

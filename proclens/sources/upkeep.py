@@ -107,7 +107,7 @@ def tidy(spark: SparkSession, out: str, cutoff: float | None, rows_per_file: int
     rows = stored_rows(spark, out).drop("file").where(F.col("hour").isin(sorted(touched)))
     rows = kept_since(rows, cutoff)
     # One row per hour, so this side of the join is always small.
-    files = (rows.select("hour", "host", "ts", "pid").distinct().groupBy("hour")
+    files = (dedupe_samples(rows.select("hour", "host", "ts", "pid")).groupBy("hour")
              .agg(F.floor(1 + F.count("*") / rows_per_file).alias("files")))
     name = f"m{uuid.uuid4().hex}"
     (dedupe_samples(rows).join(F.broadcast(files), "hour")

@@ -6,13 +6,21 @@ from proclens.operators.scope import trailing_window
 from proclens.plans import dashboard, ingest, tables
 from proclens.plans.storage import write_store_by_hour
 from proclens.session import new_work_dir
-from proclens.sources.store import read_metrics
+from proclens.sources.store import dedupe_samples, read_metrics
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_samples_are_shuffled_before_copies_are_compared(spark):
+    rows = spark.range(100).selectExpr("'h' AS host", "id * 60D AS ts", "id % 3 AS pid", "'sh' AS name")
+    once = dedupe_samples(rows.union(rows))
+    plan = _plan(once)
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan[plan.index("Exchange"):], plan
+    assert (once.count(), once.columns) == (100, rows.columns)
+
+
 def test_window_filter_and_columns_reach_the_scan(spark, sf001):
     plan = _plan(dashboard.top_cpu(spark, sf001))
     assert "PushedFilters: [IsNotNull(ts), GreaterThan(ts," in plan
