@@ -14,6 +14,7 @@ let later scans skip on ``host`` and ``ts``.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,19 +56,30 @@ def stored_form(samples: DataFrame) -> DataFrame:
     return out
 
 
-def write_by_hour(samples: DataFrame, path: str, batch_id: str | None = None) -> None:
+#: Rows that a task sorts at most, or nearly so, in a write whose number of rows is known.
+ROWS_PER_TASK = 500_000
+
+
+def write_by_hour(samples: DataFrame, path: str, batch_id: str | None = None,
+                  rows: int | None = None) -> None:
     """Write ``samples`` under ``path`` partitioned by hour (and batch id).
 
     Replaces only the partitions present in ``samples``; writing the same
-    batch again leaves the table as it was.
+    batch again leaves the table as it was. Rebalancing goes by compressed size,
+    so a task may get very many rows if they are much alike. Callers that know
+    the number of ``rows`` and can read them twice cheaply give it to prevent that.
     """
     out = stored_form(samples)
     parts = ["hour"]
     if batch_id is not None:
         out = out.withColumn("batch_id", F.lit(str(batch_id)))
         parts.append("batch_id")
-    (out.hint("rebalance", "hour")
-        .sortWithinPartitions(*parts, *(c for c in ("host", "ts") if c in out.columns))
+    order = [c for c in ("host", "ts") if c in out.columns]
+    if rows is not None and rows > ROWS_PER_TASK:
+        out = out.repartitionByRange(math.ceil(rows / ROWS_PER_TASK), "hour", *order)
+    else:
+        out = out.hint("rebalance", "hour")
+    (out.sortWithinPartitions(*parts, *order)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)

@@ -71,7 +71,9 @@ def stored_samples(spark: SparkSession, out: str) -> DataFrame:
 
 
 def _newest(carried: DataFrame) -> DataFrame:
-    return carried.groupBy(*SAMPLE_KEY).agg(
+    # Few pairs have several versions, and a small file holds very many of them, so
+    # they are shuffled before a task sorts any.
+    return carried.repartition("host", "pid", "hour").groupBy(*SAMPLE_KEY, "hour").agg(
         F.max_by(F.struct("tick_no", *_PAIR), "batch_id").alias("last")).select(*SAMPLE_KEY, "last.*")
 
 
@@ -101,7 +103,7 @@ def carry_batch(spark: SparkSession, out: str, batch: DataFrame, name: str) -> D
     The pairs of its hosts are worked out anew from the earliest tick that it
     brings. Returns the stored readings of the hours since then.
     """
-    write_by_hour(batch, f"{out}/readings", batch_id=name)
+    write_by_hour(batch, f"{out}/readings", batch_id=name, rows=batch.count())
     readings = _stored(spark, f"{out}/readings", _READINGS)
     since = (readings.where(F.col("batch_id") == name)
              .groupBy("host").agg(F.min("ts").alias("since")))

@@ -14,9 +14,12 @@ from proclens.operators import runs
 from proclens.operators.scope import retention_cutoff
 from proclens.plans import ingest
 from proclens.plans.sql import expected_sql
+from proclens.schema import PROBES_SCHEMA
 from proclens.session import new_work_dir
+from proclens.sources import writer
 from proclens.sources.writer import daily_expiry, partition_values, write_by_hour
 from proclens.streaming import jobs
+from proclens.streaming.probed import all_readings, carried_pairs, carrying_batch_writer
 from tests.compare import assert_same
 
 STREAM_JOBS = {
@@ -324,3 +327,15 @@ def test_a_stream_runs_on_until_it_is_stopped(spark, sf001, tmp_dir):
                 query.stop()
         result = running.result(timeout=60)
     assert_same(result, sf001, expected_sql("live_cpu_alerts"))
+
+
+def test_samples_much_alike_are_written_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr(writer, "ROWS_PER_TASK", 1000)
+    out = new_work_dir(spark, "alike")
+    raw = spark.range(10000).selectExpr("'h' AS host", "id * 0.25D AS ts", "1L AS pid", "id AS tick_no")
+    probes = spark.createDataFrame([("h", 0.0, 1, "/srv", 5)], PROBES_SCHEMA)
+    carrying_batch_writer(spark, out)(all_readings(raw, probes), 0)
+    tasks = spark.read.parquet(f"{out}/readings").groupBy(F.input_file_name()).count()
+    assert tasks.agg(F.max("count")).first()[0] < 3000
+    carried = carried_pairs(spark, out)
+    assert carried.where("cwd = '/srv' AND num_fds = 5").count() == carried.count() == 10000
