@@ -30,6 +30,7 @@ from proclens.plans.ingest import INGESTED_DDL, enrich
 from proclens.schema import RAW_SAMPLES_SCHEMA
 from proclens.sources.store import SAMPLE_KEY
 from proclens.sources.writer import daily_expiry, partition_values, write_by_hour
+from proclens.streaming.io import sized_session
 
 #: Seconds of stored hours that are searched first for a host's tick before a batch.
 USUAL_PAUSE = 3600
@@ -63,11 +64,18 @@ def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def stored_samples(spark: SparkSession, out: str) -> DataFrame:
     """The stored samples under ``out`` in their newest form, ``children`` as JSON text."""
-    rows = _stored(spark, f"{out}/samples", INGESTED_DDL).withColumn(
-        "batch", F.col("batch_id").cast("long"))
+    path = f"{out}/samples"
+    rows = _stored(spark, path, INGESTED_DDL)
+    # Only hours that several batches wrote can hold older forms of a row.
+    several = [h for h in partition_values(spark, path, "hour")
+               if len(partition_values(spark, f"{path}/hour={h}", "batch_id")) > 1]
+    if not several:
+        return rows
+    again = rows.where(F.col("hour").isin(several)).withColumn("batch", F.col("batch_id").cast("long"))
     # A batch that changes a row writes its whole tick.
-    last = rows.groupBy("host", "ts").agg(F.max("batch").alias("batch"))
-    return rows.join(last, ["host", "ts", "batch"], "left_semi").drop("batch")
+    last = again.groupBy("host", "ts").agg(F.max("batch").alias("batch"))
+    newest = again.join(last, ["host", "ts", "batch"], "left_semi").drop("batch")
+    return rows.where(~F.col("hour").isin(several)).unionByName(newest)
 
 
 def _newest(carried: DataFrame) -> DataFrame:
@@ -103,7 +111,9 @@ def carry_batch(spark: SparkSession, out: str, batch: DataFrame, name: str) -> D
     The pairs of its hosts are worked out anew from the earliest tick that it
     brings. Returns the stored readings of the hours since then.
     """
-    write_by_hour(batch, f"{out}/readings", batch_id=name, rows=batch.count())
+    count = batch.count()
+    spark = sized_session(spark, batch, count)
+    write_by_hour(batch, f"{out}/readings", batch_id=name, rows=count)
     readings = _stored(spark, f"{out}/readings", _READINGS)
     since = (readings.where(F.col("batch_id") == name)
              .groupBy("host").agg(F.min("ts").alias("since")))
@@ -140,13 +150,13 @@ def probed_batch_writer(out: str, users: DataFrame, cutoff: Callable[[], float |
     """A ``foreachBatch`` function that adds a batch of :func:`all_readings` to
     the tables under ``out``. Samples older than the current ``cutoff`` are not
     stored, but their probes still count for later ones."""
-    spark, expire_daily = users.sparkSession, daily_expiry()
+    expire_daily = daily_expiry()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        name = f"{batch_id:012d}"
-        readings = carry_batch(spark, out, batch, name)
+        spark, name = batch.sparkSession, f"{batch_id:012d}"
+        readings = carry_batch(users.sparkSession, out, batch, name)
         carried = _stored(spark, f"{out}/carried", _CARRIED_DDL).where(F.col("batch_id") <= name)
         ticks = kept_since(carried.where(F.col("batch_id") == name), cutoff()).select(
             "host", "ts", "hour").distinct()
