@@ -86,7 +86,7 @@ def load_store(spark: SparkSession, *paths: str) -> DataFrame:
 
 
 def dedupe_samples(df: DataFrame, key=SAMPLE_KEY, copies_are_identical: bool = True,
-                   together: Sequence[str] | None = None) -> DataFrame:
+                   together: Sequence[str] | None = None, tasks: int | None = None) -> DataFrame:
     """One row per ``(host, ts, pid)``.
 
     Replayed flushes write exact copies: rows equal on the key are equal in
@@ -101,14 +101,17 @@ def dedupe_samples(df: DataFrame, key=SAMPLE_KEY, copies_are_identical: bool = T
     stay together, which keeps the shuffle small, as a process's rows are much
     alike, and no busy process or host can concentrate in a single task.
     ``together`` names other columns whose equal rows stay together, for callers
-    that group by them next.
+    that group by them next. Spark sizes tasks by compressed bytes, and samples
+    compress so well that a task may get millions; callers that know how many rows
+    there are give the number of ``tasks``.
     """
     if not copies_are_identical:
         return df.dropDuplicates(list(key))
+    number = [tasks] if tasks else []
     if together:
-        return df.repartition(*together).distinct()
+        return df.repartition(*number, *together).distinct()
     hours = df.withColumn(_HOUR, F.floor(F.col("ts") / 3600))
-    return hours.repartition("host", "pid", _HOUR).distinct().drop(_HOUR)
+    return hours.repartition(*number, "host", "pid", _HOUR).distinct().drop(_HOUR)
 
 
 def read_raw_samples(spark: SparkSession, path: str) -> DataFrame:

@@ -17,7 +17,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,7 @@ from proclens.schema import METRICS_SCHEMA
 from proclens.session import created_here
 from proclens.sources.fs import hadoop_fs
 from proclens.sources.store import dedupe_samples
-from proclens.sources.writer import partition_values, remove_created
+from proclens.sources.writer import partition_values, remove_created, tasks_for
 
 #: Rows of a merged file.
 ROWS_PER_FILE = 1_000_000
@@ -107,12 +107,19 @@ def tidy(spark: SparkSession, out: str, cutoff: float | None, rows_per_file: int
     rows = stored_rows(spark, out).drop("file").where(F.col("hour").isin(sorted(touched)))
     rows = kept_since(rows, cutoff)
     # One row per hour, so this side of the join is always small.
-    files = (dedupe_samples(rows.select("hour", "host", "ts", "pid")).groupBy("hour")
+    count = rows.count()
+    keys = rows.select("hour", "host", "ts", "pid")
+    files = (dedupe_samples(keys, tasks=tasks_for(spark, count)).groupBy("hour")
              .agg(F.floor(1 + F.count("*") / rows_per_file).alias("files")))
     name = f"m{uuid.uuid4().hex}"
-    (dedupe_samples(rows).join(F.broadcast(files), "hour")
-        .withColumn("slot", F.pmod(F.xxhash64("host", "pid"), "files"))
-        .repartition("hour", "slot").sortWithinPartitions("hour", "host", "pid", "ts")
+    slotted = (rows.join(F.broadcast(files), "hour")
+               .withColumn("slot", F.pmod(F.xxhash64("host", "pid"), "files")))
+    tasks = tasks_for(spark, count)
+    process = ["hour", "slot", "host", "pid"]
+    # All rows are shuffled once: copies meet in the task that writes their file, where they lie side by side.
+    (slotted.repartitionByRange(*([tasks] if tasks else []), "hour", "slot")
+        .withColumn("before", F.lag("ts").over(Window.partitionBy(*process).orderBy("ts")))
+        .where("before IS NULL OR before != ts").sortWithinPartitions(*process, "ts")
         .select(*_STORED.names)
         .write.partitionBy("hour").parquet(f"{out}/samples/part={name}"))
 

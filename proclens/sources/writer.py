@@ -56,18 +56,35 @@ def stored_form(samples: DataFrame) -> DataFrame:
     return out
 
 
-#: Rows that a task sorts at most, or nearly so, in a write whose number of rows is known.
+#: Rows that a task sorts at most, or nearly so, in a step whose number of rows is known.
 ROWS_PER_TASK = 500_000
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int | None:
+    """Tasks that keep to :data:`ROWS_PER_TASK`; None if one for each core is enough, as Spark
+    sees to that by itself."""
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    return tasks if tasks > spark.sparkContext.defaultParallelism else None
+
+
+def spread_by_hour(samples: DataFrame, rows: int) -> DataFrame:
+    """Deal ``rows`` samples with their ``hour`` out to tasks in order of hour, host and time.
+
+    Copies meet in one task and hours lie in few, so copies can be dropped and the rest
+    written by hour without another shuffle."""
+    tasks = tasks_for(samples.sparkSession, rows)
+    return samples.repartitionByRange(*([tasks] if tasks else []), "hour", "host", "ts")
+
+
 def write_by_hour(samples: DataFrame, path: str, batch_id: str | None = None,
-                  rows: int | None = None) -> None:
+                  rows: int | None = None, spread: bool = False) -> None:
     """Write ``samples`` under ``path`` partitioned by hour (and batch id).
 
     Replaces only the partitions present in ``samples``; writing the same
     batch again leaves the table as it was. Rebalancing goes by compressed size,
     so a task may get very many rows if they are much alike. Callers that know
     the number of ``rows`` and can read them twice cheaply give it to prevent that.
+    ``spread`` tells that the rows come from :func:`spread_by_hour` and stay where they are.
     """
     out = stored_form(samples)
     parts = ["hour"]
@@ -75,7 +92,9 @@ def write_by_hour(samples: DataFrame, path: str, batch_id: str | None = None,
         out = out.withColumn("batch_id", F.lit(str(batch_id)))
         parts.append("batch_id")
     order = [c for c in ("host", "ts") if c in out.columns]
-    if rows is not None and rows > ROWS_PER_TASK:
+    if spread:
+        pass
+    elif rows is not None and rows > ROWS_PER_TASK:
         out = out.repartitionByRange(math.ceil(rows / ROWS_PER_TASK), "hour", *order)
     else:
         out = out.hint("rebalance", "hour")

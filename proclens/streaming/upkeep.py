@@ -11,7 +11,7 @@ from proclens.schema import METRICS_SCHEMA, UNSIGNED_64, read_schema
 from proclens.session import new_work_dir
 from proclens.sources.store import table_path, union_samples
 from proclens.sources.upkeep import ROWS_PER_FILE, flush, hours_of_store, tidy
-from proclens.streaming.io import read_stream, run_to_end, trigger_of
+from proclens.streaming.io import read_stream, run_to_end, sized_session, trigger_of
 
 DAY = 86400
 
@@ -37,6 +37,7 @@ def store_upkeep(spark: SparkSession, data_dir: str, as_of: float = DEFAULT_AS_O
 
     def write(batch: DataFrame, batch_id: int) -> None:
         nonlocal tidied
+        sized_session(spark, batch, batch.count())
         flush(batch, out, batch_id)
         if tidied is not None and cutoff() >= tidied + DAY:
             tidied = cutoff()
