@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from proclens.operators.scope import filter_user, hour_of
 from proclens.sources.fs import hadoop_fs
 from proclens.sources.store import dedupe_samples
-from proclens.sources.writer import partition_values
+from proclens.sources.writer import partition_values, tasks_for
 
 KEY = ["host", "pid", "name", "user_name"]
 SAMPLES_DDL = ("host string, ts double, pid long, name string, user_name string, cpu_percent double, "
@@ -48,10 +48,11 @@ def _fresh(spark: SparkSession, rollups: str, stamps: dict[str, str]) -> set[str
             if stamps.get(hour) in partition_values(spark, f"{rollups}/hour={hour}", "stamp")}
 
 
-def hourly_figures(samples: DataFrame) -> DataFrame:
-    """Figures per hour, process, name and owner; repeated samples count once."""
+def hourly_figures(samples: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Figures per hour, process, name and owner; repeated samples count once. ``tasks`` as in
+    :func:`~proclens.sources.store.dedupe_samples`."""
     rows = dedupe_samples(samples.select(*KEY, "ts", "cpu_percent", "mem_rss", "hour"),
-                          together=["hour", "host", "pid"])
+                          together=["hour", "host", "pid"], tasks=tasks)
     return rows.groupBy("hour", *KEY).agg(
         F.sum("cpu_percent").alias("cpu_sum"), F.count("cpu_percent").alias("cpu_n"),
         F.max("mem_rss").alias("peak_rss"))
@@ -67,7 +68,7 @@ def roll_up(spark: SparkSession, store: str, rollups: str) -> list[str]:
     if due:
         changed = spark.read.schema(SAMPLES_DDL).parquet(store).where(F.col("hour").isin(due))
         stamp = spark.createDataFrame([(h, stamps[h]) for h in due], "hour string, stamp string")
-        (hourly_figures(changed).join(F.broadcast(stamp), "hour").hint("rebalance", "hour")
+        (hourly_figures(changed, tasks_for(spark, changed.count())).join(F.broadcast(stamp), "hour").hint("rebalance", "hour")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("hour", "stamp").parquet(rollups))
     return due
