@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from proclens.functions.children import children_json, parse_children
+from proclens.functions.columns import hour_key
 from proclens.operators import reports
 from proclens.operators.quality import validate
 from proclens.operators.rollups import long_window, roll_up
@@ -14,8 +15,8 @@ from proclens.operators.scope import DEFAULT_AS_OF, kept_since, retention_cutoff
 from proclens.plans import tables
 from proclens.schema import METRICS_SCHEMA, SAMPLE_COLUMNS
 from proclens.session import created_here, new_work_dir
-from proclens.sources.store import dedupe_samples, load_store, table_path
-from proclens.sources.writer import expire, partition_values, write_by_hour
+from proclens.sources.store import load_store, table_path
+from proclens.sources.writer import expire, partition_values, spread_by_hour, write_by_hour
 
 #: Default retention in days; 0 keeps everything.
 DEFAULT_RETENTION_DAYS = 7
@@ -32,11 +33,12 @@ def write_batch(samples: DataFrame, path: str, batch_id: str) -> bool:
     Writing the same batch again replaces its own folders only; an empty
     batch writes nothing. Returns whether anything was written.
     """
-    if samples.isEmpty():
+    count = samples.count()
+    if not count:
         return False
-    rows = dedupe_samples(samples.select(*SAMPLE_COLUMNS)).withColumn(
-        "children", children_json(parse_children("children")))
-    write_by_hour(rows, path, batch_id=batch_id)
+    rows = spread_by_hour(samples.select(*SAMPLE_COLUMNS, hour_key("ts").alias("hour")), count).distinct()
+    write_by_hour(rows.withColumn("children", children_json(parse_children("children"))), path,
+                  batch_id=batch_id, spread=True)
     return True
 
 
