@@ -28,7 +28,8 @@ from proclens.functions.columns import hour_key, round_half_up
 from proclens.operators.reports import _ranked
 from proclens.operators.scope import epoch_of, filter_user, hour_of
 from proclens.sources.store import dedupe_samples
-from proclens.sources.writer import partition_values, write_by_hour
+from proclens.sources.writer import partition_values, tasks_for, write_by_hour
+from proclens.streaming.io import sized_session
 
 #: Columns of a sample that live reports use.
 SAMPLE = ["host", "ts", "pid", "name", "user_name", "cpu_percent", "mem_rss"]
@@ -179,22 +180,24 @@ def report_batch_writer(spark: SparkSession, out: str, report: LiveReport, schem
     size = pane_size(report.window, report.slide)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        name = f"{batch_id:012d}"
+        name, count = f"{batch_id:012d}", batch.count()
+        own = sized_session(spark, batch, count)
         pane = (F.floor(F.col("ts") / size) * size).cast("long")
         rows = filter_user(batch, report.user).select(*SAMPLE, pane.alias("pane"), hour_key(pane).alias("hour"))
-        write_by_hour(rows, f"{out}/samples", batch_id=name)
+        write_by_hour(rows, f"{out}/samples", batch_id=name, rows=count)
         hours = {r.hour for r in rows.select("hour").distinct().collect()}
 
-        samples = _read_hours(spark, f"{out}/samples", sample_schema, hours)
+        samples = _read_hours(own, f"{out}/samples", sample_schema, hours)
         touched = samples.where(F.col("batch_id") == name).select("hour", "pane").distinct()
-        again = samples.join(touched, ["hour", "pane"], "left_semi").drop("hour", "batch_id")
-        panes = report.panes(dedupe_samples(again))
+        # However many samples there are, a batch has few panes; without them the samples need no shuffle here.
+        again = samples.join(F.broadcast(touched), ["hour", "pane"], "left_semi").drop("hour", "batch_id")
+        panes = report.panes(dedupe_samples(again, tasks=tasks_for(own, samples.count())))
         write_by_hour(panes.withColumn("hour", hour_key("pane")), f"{out}/panes", batch_id=name)
 
         windows = spread_panes(touched.select("pane"), report.window, report.slide).distinct()
         reach = math.ceil(report.window / 3600)
         around = {hour_of(epoch_of(h) + k * 3600) for h in hours for k in range(-reach, reach + 1)}
-        panes = _newest(_read_hours(spark, f"{out}/panes", pane_schema, around), "pane")
+        panes = _newest(_read_hours(own, f"{out}/panes", pane_schema, around), "pane")
         spread = spread_panes(panes, report.window, report.slide).join(windows, WINDOW_KEY, "left_semi")
         result = report.windows(spread).withColumn("hour", hour_key(F.unix_seconds("window_start")))
         write_by_hour(result, f"{out}/windows", batch_id=name)
