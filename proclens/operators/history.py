@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from proclens.functions.columns import utc_day
 from proclens.sources.store import SAMPLE_KEY, dedupe_samples
-from proclens.sources.writer import partition_values
+from proclens.sources.writer import partition_values, tasks_for
 
 KEY = ["host", "pid", "create_time", "bucket_start"]
 #: Columns of the stored parts.
@@ -22,11 +22,11 @@ PARTS_DDL = ("host string, pid long, create_time double, bucket_start timestamp,
              "last_ts double, name string, user_name string, day date")
 
 
-def usage_parts(samples: DataFrame, bucket: int = 60) -> DataFrame:
-    """Figures of distinct samples per process and bucket, in the form that is stored."""
-    start = F.floor(F.col("ts") / bucket) * bucket
+def usage_parts(samples: DataFrame) -> DataFrame:
+    """Figures of distinct samples per process and bucket, in the form that is stored.
+    ``start`` is the time at which a sample's bucket begins."""
     cpu = F.col("cpu_percent").cast("double")
-    parts = samples.groupBy("host", "pid", "create_time", start.alias("start")).agg(
+    parts = samples.groupBy("host", "pid", "create_time", "start").agg(
         F.collect_list("ts").alias("ticks"), F.count(cpu).alias("cpu_samples"),
         F.sum(cpu).alias("cpu_sum"), F.max(cpu).alias("max_cpu"), F.max("mem_rss").alias("max_rss"),
         F.max("num_fds").alias("max_fds"), F.max("ts").alias("last_ts"),
@@ -43,14 +43,17 @@ def add_to_history(spark: SparkSession, samples: DataFrame, path: str, bucket: i
     Deliveries may come in any order, overlap or repeat. A history keeps to one
     ``bucket`` length. Only the days that the delivery spans are read.
     """
-    rows = dedupe_samples(samples.select(
-        *SAMPLE_KEY, "create_time", "name", "user_name", "cpu_percent", "mem_rss", "num_fds"))
+    start = F.floor(F.col("ts") / bucket) * bucket
+    rows = dedupe_samples(
+        samples.select(*SAMPLE_KEY, "create_time", "name", "user_name", "cpu_percent", "mem_rss", "num_fds",
+                       start.alias("start")),
+        together=["host", "pid", "create_time", "start"], tasks=tasks_for(spark, samples.count()))
     if partition_values(spark, path, "day"):
-        day = utc_day(F.floor(F.col("ts") / bucket) * bucket)
+        day = utc_day(start)
         first, last = samples.agg(F.min(day), F.max(day)).first()
         known = spark.read.schema(PARTS_DDL).parquet(path).where(F.col("day").between(first, last))
         rows = rows.join(known.select("host", "pid", F.explode("ticks").alias("ts")), SAMPLE_KEY, "left_anti")
-    (usage_parts(rows, bucket).hint("rebalance", "day")
+    (usage_parts(rows).hint("rebalance", "day")
      .write.mode("append").partitionBy("day").parquet(path))
 
 
