@@ -151,6 +151,10 @@ def process_report(window: int, slide: int | None, user: str | None) -> LiveRepo
                       lambda spread: spread.groupBy(*key).agg(F.max("last_seen").alias("last_seen")))
 
 
+#: Form of the batch ids in the folder names of a report's tables.
+BATCH_NAME = "%012d"
+
+
 def _read_hours(spark: SparkSession, path: str, schema: T.StructType, hours: set[str] | None = None) -> DataFrame:
     """Rows of some hours of a table split by hour and batch, or of all. Other hours aren't even listed."""
     schema = T.StructType([*schema.fields]).add("hour", "string").add("batch_id", "string")
@@ -160,12 +164,28 @@ def _read_hours(spark: SparkSession, path: str, schema: T.StructType, hours: set
     return spark.read.schema(schema).option("basePath", path).parquet(*(f"{path}/hour={h}" for h in there))
 
 
-def _newest(rows: DataFrame, key: str) -> DataFrame:
-    """The rows that the last batch wrote for each ``key``. A batch writes all rows of a key."""
-    last = rows.groupBy("hour", key).agg(F.max("batch_id").alias("batch_id"))
+def _newest(rows: DataFrame, key: str, few_keys: bool = False) -> DataFrame:
+    """The rows that the last batch wrote for each ``key``. A batch writes all rows of a key.
+
+    With ``few_keys``, as for the panes around a batch, the rows stay where they are."""
+    # The largest number is found without a sort of all rows, which the largest text would need.
+    newest = F.format_string(BATCH_NAME, F.max(F.col("batch_id").cast("long")))
+    last = rows.groupBy("hour", key).agg(newest.alias("batch_id"))
+    last = F.broadcast(last) if few_keys else last
     return rows.join(last, ["hour", key, "batch_id"], "left_semi").drop("hour", "batch_id")
 
 
+def window_rows(report: LiveReport, panes: DataFrame, windows: DataFrame) -> DataFrame:
+    """The report's rows for ``windows``, from all ``panes`` that these may hold.
+
+    A pane is repeated for each of its windows. So the panes of a process meet in one task
+    first, and its windows are summed up there; the repeated rows are never shuffled."""
+    process = [c for c in ("host", "pid") if c in panes.columns]
+    panes = panes.repartition(*process) if process else panes
+    spread = spread_panes(panes, report.window, report.slide)
+    return report.windows(spread.join(F.broadcast(windows), WINDOW_KEY, "left_semi"))
+
+
 def report_schemas(spark: SparkSession, report: LiveReport, samples: DataFrame) -> tuple[T.StructType, ...]:
     """Columns of the three tables of a report."""
     samples = filter_user(samples, report.user).select(*SAMPLE, F.lit(0).cast("long").alias("pane"))
@@ -180,7 +200,7 @@ def report_batch_writer(spark: SparkSession, out: str, report: LiveReport, schem
     size = pane_size(report.window, report.slide)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        name, count = f"{batch_id:012d}", batch.count()
+        name, count = BATCH_NAME % batch_id, batch.count()
         own = sized_session(spark, batch, count)
         pane = (F.floor(F.col("ts") / size) * size).cast("long")
         rows = filter_user(batch, report.user).select(*SAMPLE, pane.alias("pane"), hour_key(pane).alias("hour"))
@@ -197,10 +217,9 @@ def report_batch_writer(spark: SparkSession, out: str, report: LiveReport, schem
         windows = spread_panes(touched.select("pane"), report.window, report.slide).distinct()
         reach = math.ceil(report.window / 3600)
         around = {hour_of(epoch_of(h) + k * 3600) for h in hours for k in range(-reach, reach + 1)}
-        panes = _newest(_read_hours(own, f"{out}/panes", pane_schema, around), "pane")
-        spread = spread_panes(panes, report.window, report.slide).join(windows, WINDOW_KEY, "left_semi")
-        result = report.windows(spread).withColumn("hour", hour_key(F.unix_seconds("window_start")))
-        write_by_hour(result, f"{out}/windows", batch_id=name)
+        panes = _newest(_read_hours(own, f"{out}/panes", pane_schema, around), "pane", few_keys=True)
+        result = window_rows(report, panes, windows)
+        write_by_hour(result.withColumn("hour", hour_key(F.unix_seconds("window_start"))), f"{out}/windows", batch_id=name)
     return write
 
 
